@@ -16,16 +16,56 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC session time and RocksDB state."""
+    """Pin the settings every job relies on: UTC session time and RocksDB state.
+
+    Also makes the package importable by Python workers (see ``ship_package``).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark application.
+
+    Jobs with Pandas UDFs run package code in Python workers; a cluster whose
+    workers do not have the package installed gets it as a zip archive (the
+    same thing ``spark-submit --py-files`` does), written under the shared
+    folder.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = run_dir(spark, "package")
+    if "://" in folder and not folder.startswith("file:"):
+        # addPyFile serves the archive from the driver, so code (never data)
+        # may be staged on the driver's own disk when the shared folder is remote.
+        folder = tempfile.mkdtemp(prefix="ledgerguard-package-")
+    folder = folder.replace("file://", "").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "ledgerguard.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.join("ledgerguard", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

@@ -66,12 +66,31 @@ def append_drift_history(report: DataFrame, root: str, model_version, checked_at
     return path, checked_at
 
 
+REGISTRY_SCHEMA = (
+    "model_version string, model_kind string, role string, registered_at timestamp, train_rows long, "
+    "roc_auc double, pr_auc double, precision_at_recall_50 double, precision_at_recall_80 double, source string"
+)
+
+
 def save_metrics(metrics: DataFrame, root: str, model_version: str) -> None:
     _overwrite_partitions(metrics.withColumn("model_version", F.lit(model_version)), f"{root}/metrics", ["model_version"])
 
 
-def register(spark: SparkSession, root: str, model_version: str, model_kind: str, role: str, train_rows: int, metrics: dict) -> None:
-    """Append a registry row (latest row per version wins when read)."""
+def register(
+    spark: SparkSession,
+    root: str,
+    model_version: str,
+    model_kind: str,
+    role: str,
+    train_rows: int,
+    metrics: dict,
+    source: str | None = None,
+) -> None:
+    """Append a registry row (latest row per version wins when read).
+
+    ``source`` names the data the model was trained on, so jobs over that
+    data can find its production model.
+    """
     row = {
         "model_version": model_version,
         "model_kind": model_kind,
@@ -82,18 +101,24 @@ def register(spark: SparkSession, root: str, model_version: str, model_kind: str
         "pr_auc": metrics.get("pr_auc"),
         "precision_at_recall_50": metrics.get("precision_at_recall_50"),
         "precision_at_recall_80": metrics.get("precision_at_recall_80"),
+        "source": source,
     }
     schema = (
         "model_version string, model_kind string, role string, registered_at timestamp, train_rows long, "
-        "roc_auc double, pr_auc double, precision_at_recall_50 double, precision_at_recall_80 double"
+        "roc_auc double, pr_auc double, precision_at_recall_50 double, precision_at_recall_80 double, "
+        "source string"
     )
     spark.createDataFrame([row], schema).write.mode("append").parquet(f"{root}/registry")
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
-    """Current registry: the newest row of each model version."""
+    """Current registry: the newest row of each model version (empty if none was registered)."""
+    from pyspark.errors import AnalysisException
     from pyspark.sql import Window
 
-    df = spark.read.parquet(f"{root}/registry")
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(f"{root}/registry")
+    except AnalysisException:
+        return spark.createDataFrame([], REGISTRY_SCHEMA)
     w = Window.partitionBy("model_version").orderBy(F.col("registered_at").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
