@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard import defaults as D
-from ledgerguard.functions.rules import block_threshold, cost_decision, psi_status
+from ledgerguard.functions.rules import block_threshold, cost_decision, psi_status, rules_score
 from ledgerguard.operators import drift as Dr
 from ledgerguard.operators.contributions import shap_contributions
+from ledgerguard.operators.gru import SequenceScorer, fit_sequence_scorer
 from ledgerguard.operators.labels import label_availability
 from ledgerguard.operators.metrics import evaluation_report
 from ledgerguard.operators.monitoring import contributions_to_top
+from ledgerguard.operators.sequence import sequence_columns
 from ledgerguard.operators.split import split_cut, with_split
 from ledgerguard.operators.trees import TreeScorer, fit_tree_scorer
 from ledgerguard.plans.features import build_feature_table
@@ -340,3 +342,75 @@ def check_drift_job(
         "production_roc_auc double, accepted boolean"
     )
     return spark.createDataFrame([(alerts, bool(alerts), version, roc, float(prod["roc_auc"]), accepted)], schema)
+
+
+def train_sequence(
+    spark: SparkSession, features: DataFrame, source: str, test_fraction: float = D.TEST_FRACTION, **kwargs
+) -> tuple[SequenceScorer, dict]:
+    """Train the GRU on the train split, evaluate on the test split, save and register it as shadow.
+
+    The sequence model is only ever a shadow: it is never registered as production.
+    """
+    version = new_version("seq")
+    train, test, _ = split_features(features, test_fraction)
+    cols = sequence_columns()
+    train = cut_lineage(train.select(*cols, "is_fraud"), spark, "sequence_train_split")
+    scorer = fit_sequence_scorer(train, version, **kwargs)
+    scorer.save(spark, model_path(spark, version))
+    report = evaluation_report(scorer.score(test.select(*cols, "is_fraud")), {"sequence": "sequence_fraud_probability"})
+    m = report.first().asDict()
+    metrics = {c: m[c] for c in METRIC_COLUMNS}
+    register(spark, artifact_dir(spark), version, "sequence", "shadow", scorer.train_rows, metrics, source)
+    return scorer, {"model_version": version, "train_rows": int(scorer.train_rows), "test_rows": int(m["rows"]), **metrics}
+
+
+def sequence_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, s = train_sequence(spark, written_features(spark, tables_dir), tables_dir)
+    schema = (
+        "model_version string, train_rows long, test_rows long, roc_auc double, pr_auc double, "
+        "precision_at_recall_50 double, precision_at_recall_80 double"
+    )
+    cols = ("model_version", "train_rows", "test_rows") + METRIC_COLUMNS
+    return spark.createDataFrame([tuple(s[c] for c in cols)], schema)
+
+
+def sequence_scorer(spark: SparkSession, tables_dir: str) -> SequenceScorer:
+    """The newest sequence model trained on this ledger; trained now if there is none."""
+    reg = registry(spark, artifact_dir(spark))
+    row = (
+        reg.filter((F.col("model_kind") == "sequence") & (F.col("source") == tables_dir))
+        .orderBy(F.col("registered_at").desc())
+        .select("model_version")
+        .first()
+    )
+    if row is not None:
+        return SequenceScorer.load(spark, model_path(spark, row["model_version"]))
+    scorer, _ = train_sequence(spark, written_features(spark, tables_dir), tables_dir)
+    return scorer
+
+
+def sequence_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scorer = sequence_scorer(spark, tables_dir)
+    features = written_features(spark, tables_dir).select("transaction_id", *sequence_columns())
+    return scorer.score(features).select("transaction_id", "sequence_fraud_probability")
+
+
+def sequence_shadow_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production decisions with the sequence model's score beside them; the score feeds no decision."""
+    production = production_scorer(spark, tables_dir)
+    sequence = sequence_scorer(spark, tables_dir)
+    keep = ["transaction_id", "amount", *sequence_columns()]
+    scored = score_features(written_features(spark, tables_dir), production, keep=keep)
+    return sequence.score(scored).select("transaction_id", "model_version", "decision", "sequence_fraud_probability")
+
+
+def model_comparison_job(spark: SparkSession, tables_dir: str, test_fraction: float = D.TEST_FRACTION) -> DataFrame:
+    """Rules, trees and the sequence model evaluated on one shared test split."""
+    trees = production_scorer(spark, tables_dir)
+    sequence = sequence_scorer(spark, tables_dir)
+    _, test, _ = split_features(written_features(spark, tables_dir), test_fraction)
+    scored = sequence.score(trees.score(test.withColumn("rules_probability", rules_score())))
+    return evaluation_report(
+        scored,
+        {"rules": "rules_probability", "trees": "fraud_probability", "sequence": "sequence_fraud_probability"},
+    )
