@@ -25,6 +25,8 @@ REPORTS = {
         "drift_baseline_roundtrip",
     ],
     "events": ["read_event_stream", "validate_events"],
+    "streams": ["stream_flags", "stream_velocity", "stream_sequence", "parity_audit", "stream_monitoring"],
+    "training": ["evaluation_gate"],
 }
 
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
