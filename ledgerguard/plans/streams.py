@@ -19,7 +19,7 @@ from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
 from ledgerguard.session import prepare, run_dir
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
-from ledgerguard.streaming.online import EVENT_FIELDS, online_features
+from ledgerguard.streaming.online import EVENT_FIELDS, online_roles, pair_roles
 
 _ONLINE: dict[tuple[str, str], str] = {}
 
@@ -44,18 +44,14 @@ def run_to_sink(stream: DataFrame, base: str, fmt: str = "parquet") -> str:
     return f"{base}/data"
 
 
-def online_feature_stream(events: DataFrame, **kwargs) -> DataFrame:
-    return online_features(events, **kwargs)
-
-
 def online_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The online features of every valid event of the feed (run once per session and feed)."""
     key = (spark.sparkContext.applicationId, tables_dir)
     path = _ONLINE.get(key)
     if path is None:
-        path = run_to_sink(online_features(valid_event_stream(spark, tables_dir)), run_dir(spark, "online_features"))
+        path = run_to_sink(online_roles(valid_event_stream(spark, tables_dir)), run_dir(spark, "online_roles"))
         _ONLINE[key] = path
-    return spark.read.parquet(path)
+    return pair_roles(spark.read.parquet(path))
 
 
 def stream_flags_job(spark: SparkSession, tables_dir: str, threshold: float = D.HIGH_AMOUNT_THRESHOLD) -> DataFrame:
@@ -185,7 +181,7 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = f"{base}/audit_log"
 
     def score_and_log(batch: DataFrame, batch_id: int) -> None:
-        scored = score_online_batch(batch, scorer)
+        scored = score_online_batch(pair_roles(batch), scorer)
         records = scored.select(
             "offset_id", "transaction_id", "model_version", "fraud_probability", "decision", "threshold_used",
             "top_contributing_features",
@@ -197,7 +193,7 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     events = E.valid_events(feed)
     q = (
-        online_features(events).writeStream.outputMode("append")
+        online_roles(events).writeStream.outputMode("append")
         .option("checkpointLocation", f"{base}/checkpoint")
         .foreachBatch(score_and_log)
         .trigger(availableNow=True)

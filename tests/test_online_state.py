@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from conftest import data_dir
 from ledgerguard.sources.events import FEED_SCHEMA
-from ledgerguard.streaming.online import arrival_counts, online_features, previous_steps
+from ledgerguard.streaming.online import arrival_counts, online_features, online_roles, pair_roles, previous_steps
 from ledgerguard.plans.streams import run_to_sink
 from ledgerguard.sources import events as E
 
@@ -93,7 +93,7 @@ def _chunked_feed(spark, tables, folder, chunks):
 
 def _online_run(spark, feed_dir, base, max_files):
     stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(feed_dir)
-    return run_to_sink(online_features(E.valid_events(stream)), base)
+    return run_to_sink(online_roles(E.valid_events(stream)), base)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -112,8 +112,8 @@ def test_micro_batches_and_restart_change_nothing(spark, scale):
         shutil.copy(src, dst)
         os.utime(dst, (1_000_000 + k, 1_000_000 + k))
     out = _online_run(spark, feed_dir, base, 1)
-    restarted = spark.read.parquet(out)
-    whole = spark.read.parquet(_online_run(spark, feed_dir, os.path.join(work, "whole"), 100))
+    restarted = pair_roles(spark.read.parquet(out))
+    whole = pair_roles(spark.read.parquet(_online_run(spark, feed_dir, os.path.join(work, "whole"), 100)))
     cols = ["offset_id", "sender_txn_count_recent", "recipient_txn_count_recent", "seq0_log_amount", "seq4_is_cash_out"]
     a = sorted(tuple(r) for r in restarted.select(*cols).collect())
     b = sorted(tuple(r) for r in whole.select(*cols).collect())
