@@ -170,16 +170,21 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     for f in TEXT_FIELDS:
         out = out.withColumn(f, F.when(is_obj & _is_string(f), F.col(f"_s.{f}")))
     out = out.withColumn("amount", F.when(is_obj & _is_number("amount"), F.col("_d.amount")))
-    out = out.withColumn("event_time", F.when(is_obj, iso_time))
+    out = out.withColumn("_iso", iso_time).withColumn("event_time", F.when(is_obj, F.col("_iso")))
 
     amount_text_ok = _is_string("amount") & F.col("_s.amount").rlike(DECIMAL_TEXT)
     seconds = (
         F.when(_is_number("timestamp"), F.col("_d.timestamp"))
         .when(_is_string("timestamp") & ts_text.rlike(DECIMAL_TEXT), F.expr("try_cast(trim(_s.timestamp) AS DOUBLE)"))
     )
-    seconds_ok = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < F.lit(2.5e11))
-    valid_time = F.when(iso_time.isNotNull(), iso_time).when(
-        seconds_ok, F.timestamp_micros(F.round(seconds * F.lit(1e6)).cast("long"))
+    out = out.withColumn("_secs", seconds)
+    secs = F.col("_secs")
+    seconds_ok = secs.isNotNull() & ~F.isnan(secs) & (F.abs(secs) < F.lit(2.5e11))
+    out = out.withColumn(
+        "_time",
+        F.when(F.col("_iso").isNotNull(), F.col("_iso")).when(
+            seconds_ok, F.timestamp_micros(F.round(secs * F.lit(1e6)).cast("long"))
+        ),
     )
     missing = F.lit(False)
     for f in EVENT_FIELDS:
@@ -187,7 +192,7 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     bad = F.lit(False)
     for f in TEXT_FIELDS:
         bad = bad | ~_is_string(f)
-    bad = bad | ~(_is_number("amount") | amount_text_ok) | valid_time.isNull()
+    bad = bad | ~(_is_number("amount") | amount_text_ok) | F.col("_time").isNull()
     reason = (
         F.when(~is_obj, F.lit("malformed_json"))
         .when(missing, F.lit("missing_field"))
@@ -199,8 +204,8 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(F.col("is_valid"), F.when(_is_number("amount"), F.col("_d.amount")).otherwise(
             F.expr("try_cast(trim(_s.amount) AS DOUBLE)")
         )),
-    ).withColumn("valid_time", F.when(F.col("is_valid"), valid_time))
-    return out.drop("_obj", "_s", "_d", "_b", "_m", "_a")
+    ).withColumn("valid_time", F.when(F.col("is_valid"), F.col("_time")))
+    return out.drop("_obj", "_s", "_d", "_b", "_m", "_a", "_iso", "_secs", "_time")
 
 
 def valid_events(feed: DataFrame) -> DataFrame:
@@ -224,4 +229,17 @@ def read_feed(spark: SparkSession, folder: str, name: str = "payment_events", st
     reader = reader.schema(FEED_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
     if stream and max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    feed = reader.parquet(folder)
+    return feed if stream else spread(feed)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores over all of them.
+
+    Decoding JSON is CPU-bound; a feed stored as one small file would otherwise
+    be parsed by one task.  Tables with enough splits are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
