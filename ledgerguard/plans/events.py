@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.plans.transactions import load_transactions
-from ledgerguard.session import prepare, run_dir
+from ledgerguard.session import cut_lineage, prepare, run_dir
 from ledgerguard.sources import events as E
 
 READ_COLUMNS = (
@@ -33,11 +33,15 @@ def publish_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per message; rejected messages are written to a quarantine table with their reason."""
     prepare(spark)
-    decoded = E.with_decoded(E.read_feed(spark, tables_dir))
+    decoded = cut_lineage(
+        E.with_decoded(E.read_feed(spark, tables_dir)).select(
+            "offset_id", "ingest_time", "message_key", "payload", "is_valid", "reason"
+        ),
+        spark,
+        "decoded_feed",
+    )
     quarantine = run_dir(spark, "quarantine")
-    decoded.filter(~F.col("is_valid")).select(
-        "offset_id", "ingest_time", "message_key", "payload", "reason"
-    ).write.parquet(quarantine)
+    decoded.filter(~F.col("is_valid")).drop("is_valid").write.parquet(quarantine)
     return decoded.select("offset_id", "is_valid", "reason")
 
 

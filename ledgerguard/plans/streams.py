@@ -16,7 +16,7 @@ from ledgerguard.functions import rules
 from ledgerguard.operators.monitoring import decision_rates
 from ledgerguard.operators.sequence import sequence_columns
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
-from ledgerguard.session import prepare, run_dir
+from ledgerguard.session import cut_lineage, prepare, run_dir
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
 from ledgerguard.streaming.online import EVENT_FIELDS, online_roles, pair_roles
@@ -101,8 +101,9 @@ def parity_audit(online: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def parity_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare online counts with batch counts; the decoded valid events are written once and reread."""
     prepare(spark)
-    valid = E.valid_events(E.read_feed(spark, tables_dir))
+    valid = cut_lineage(E.valid_events(E.read_feed(spark, tables_dir)), spark, "valid_events")
     return parity_audit(online_table(spark, tables_dir), valid)
 
 
