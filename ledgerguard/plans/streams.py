@@ -24,10 +24,21 @@ from ledgerguard.streaming.online import EVENT_FIELDS, online_roles, pair_roles
 _ONLINE: dict[tuple[str, str], str] = {}
 
 
+def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
+    """The delivered feed table read as a stream from its earliest file.
+
+    A feed table is stored in few files, so a micro-batch may be a single
+    split; its messages are spread over the cores before the CPU-bound JSON
+    decoding.  (A Kafka source has one split per topic partition already.)
+    """
+    prepare(spark)
+    feed = E.read_feed(spark, tables_dir, stream=True, max_files=max_files)
+    return feed.repartition(spark.sparkContext.defaultParallelism)
+
+
 def valid_event_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
     """Valid typed events of the feed, read as a stream from its earliest entry."""
-    prepare(spark)
-    return E.valid_events(E.read_feed(spark, tables_dir, stream=True, max_files=max_files))
+    return E.valid_events(feed_stream(spark, tables_dir, max_files))
 
 
 def run_to_sink(stream: DataFrame, base: str, fmt: str = "parquet") -> str:
@@ -174,7 +185,7 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     scorer = production_scorer(spark, tables_dir)
     base = run_dir(spark, "stream_scoring")
-    feed = E.read_feed(spark, tables_dir, stream=True, max_files=1)
+    feed = feed_stream(spark, tables_dir)
     quarantine = E.with_decoded(feed).filter(~F.col("is_valid")).select(
         "offset_id", "ingest_time", "message_key", "payload", "reason"
     )
