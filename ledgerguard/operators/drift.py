@@ -90,6 +90,44 @@ def fit_baselines(
     )
 
 
+def _with_baselines(rows: DataFrame, base: DataFrame, groups: list[str]) -> DataFrame:
+    """Each group row once per baseline.
+
+    The baselines are a small table by construction (one row per model and
+    column, at most ``bins + 1`` edges each); they are read once and enter the
+    plan as a literal array that every group row expands.
+    """
+
+    def doubles(values) -> Column:
+        return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>") if values else F.array().cast(
+            "array<double>"
+        )
+
+    items = [
+        F.struct(
+            F.lit(r["model_version"]).cast("string").alias("model_version"),
+            F.lit(r["column_name"]).cast("string").alias("column_name"),
+            doubles(r["breakpoints"] or []).alias("breakpoints"),
+            doubles(r["reference_pct"] or []).alias("reference_pct"),
+            F.lit(r["n_bins"]).cast("int").alias("n_bins"),
+        )
+        for r in base.collect()
+    ]
+    if not items:
+        return rows.select(
+            F.lit(None).cast("string").alias("model_version"),
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit(None).cast("array<double>").alias("breakpoints"),
+            F.lit(None).cast("array<double>").alias("reference_pct"),
+            F.lit(None).cast("int").alias("n_bins"),
+            *groups,
+            "rows",
+        ).limit(0)
+    return rows.select(*groups, "rows", F.explode(F.array(*items)).alias("_b")).select(
+        "_b.model_version", "_b.column_name", "_b.breakpoints", "_b.reference_pct", "_b.n_bins", *groups, "rows"
+    )
+
+
 def bin_counts(
     current: DataFrame,
     baselines: DataFrame,
@@ -111,8 +149,9 @@ def bin_counts(
         "n_bins", F.greatest(F.size("breakpoints") - 1, F.lit(0)).cast("int")
     )
     rows = current.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
+    frame = _with_baselines(rows, base, groups)
     if not present:
-        return base.crossJoin(rows).withColumn("in_bins", F.lit(0).cast("long")).withColumn(
+        return frame.withColumn("in_bins", F.lit(0).cast("long")).withColumn(
             "_counts", F.create_map().cast("map<int,bigint>")
         )
     values = _long_values(current, present, groups)
@@ -131,7 +170,6 @@ def bin_counts(
             F.sum("cnt").alias("in_bins"),
         )
     )
-    frame = base.crossJoin(rows)
     keys = groups + ["model_version", "column_name"]
     out = frame.join(counts, keys, "left")
     return out.withColumn("in_bins", F.coalesce(F.col("in_bins"), F.lit(0)).cast("long"))

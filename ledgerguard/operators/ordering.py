@@ -164,6 +164,21 @@ def _micros_to_datetime(us: int):
     return _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=int(us))
 
 
+def _targets(n: Column, probs: Sequence[float]) -> Column:
+    """Per wanted quantile: its index, the two ranks around position q * (n - 1), and the position."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("qi"),
+                F.floor(F.lit(float(q)) * (n - 1)).alias("lo"),
+                F.ceil(F.lit(float(q)) * (n - 1)).alias("hi"),
+                (F.lit(float(q)) * (n - 1)).alias("pos"),
+            )
+            for i, q in enumerate(probs)
+        ]
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -189,18 +204,7 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", grid, 10000).alias("_bounds"),
     )
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("qi"),
-                F.floor(F.lit(float(q)) * (F.col("n") - 1)).alias("lo"),
-                F.ceil(F.lit(float(q)) * (F.col("n") - 1)).alias("hi"),
-                (F.lit(float(q)) * (F.col("n") - 1)).alias("pos"),
-            )
-            for i, q in enumerate(probs)
-        ]
-    )
-    stats = stats.withColumn("_targets", targets)
+    stats = stats.withColumn("_targets", _targets(F.col("n"), probs))
     per_value = clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
     if groups:
         pv, st = per_value.alias("pv"), stats.alias("st")
@@ -209,7 +213,13 @@ def exact_quantiles(
             *[F.col(f"pv.{g}").alias(g) for g in groups], "_v", "_c", "n", "_bounds", "_targets"
         )
     else:
-        joined = per_value.crossJoin(F.broadcast(stats))
+        # One row: the count, the sketch bounds and the wanted positions enter the plan as literals.
+        one = stats.first()
+        joined = per_value.select(
+            "_v", "_c",
+            F.lit(one["n"]).cast("long").alias("n"),
+            F.lit(one["_bounds"]).cast("array<double>").alias("_bounds"),
+        ).withColumn("_targets", _targets(F.lit(one["n"]).cast("long"), probs))
     joined = joined.withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v"))))
     w_in = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.withColumn("_cum", F.sum("_c").over(w_in))
@@ -252,9 +262,8 @@ def exact_quantiles(
     wide = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(name) for i, name in enumerate(names)]
     )
-    counts = stats.select(*groups, "n")
     if groups:
-        counts, wide = counts.alias("c"), wide.alias("w")
+        counts, wide = stats.select(*groups, "n").alias("c"), wide.alias("w")
         cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"w.{g}")) for g in groups]
         return counts.join(wide, cond, "left").select(*[F.col(f"c.{g}").alias(g) for g in groups], "n", *names)
-    return counts.crossJoin(wide)
+    return wide.select(F.lit(one["n"]).cast("long").alias("n"), *names)

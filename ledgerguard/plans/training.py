@@ -260,18 +260,22 @@ def shadow_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluation_gate(model_runs: DataFrame, max_loss: float = D.MAX_AUC_LOSS) -> DataFrame:
     """Accept each non-production tree model whose saved ROC-AUC is at most ``max_loss`` below production's.
 
-    Production's saved value is used as is.  The production row is a
-    one-row table joined to every candidate by broadcast.
+    Production's saved value is used as is; its one registry row is read once
+    and enters the plan as literals.
     """
-    prod = model_runs.filter(F.col("role") == "production").select(
-        F.col("model_version").alias("production_version"), F.col("roc_auc").alias("production_roc_auc")
-    )
+    prod = model_runs.filter(F.col("role") == "production").select("model_version", "roc_auc").first()
     others = model_runs.filter(
         (F.col("model_kind") == "trees") & F.col("role").isin("candidate", "shadow", "rejected")
     ).select("model_version", "roc_auc")
-    joined = others.crossJoin(F.broadcast(prod.limit(1)))
-    accepted = (F.col("production_roc_auc") - F.col("roc_auc")) <= F.lit(float(max_loss))
-    return joined.select("model_version", "roc_auc", "production_version", "production_roc_auc", accepted.alias("accepted"))
+    if prod is None:
+        others = others.limit(0)
+    version = F.lit(prod["model_version"] if prod else None).cast("string")
+    saved = F.lit(prod["roc_auc"] if prod else None).cast("double")
+    accepted = (saved - F.col("roc_auc")) <= F.lit(float(max_loss))
+    return others.select(
+        "model_version", "roc_auc", version.alias("production_version"), saved.alias("production_roc_auc"),
+        accepted.alias("accepted"),
+    )
 
 
 def evaluation_gate_job(spark: SparkSession, tables_dir: str, max_loss: float = D.MAX_AUC_LOSS) -> DataFrame:

@@ -73,7 +73,8 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     Adds ``line_no``, the 0-based position of each data line across the files
     in name order, exact whatever the split size: rows are numbered inside
     each file split by their order in it, and splits are offset by the line
-    counts of the splits before them (a table with one row per split).
+    counts of the splits before them (a table with one row per split, joined
+    back by Spark's size-checked join choice).
     """
     raw = (
         spark.read.options(**_CSV_OPTIONS)
@@ -91,7 +92,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     order = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0)))
-    numbered = raw.join(F.broadcast(splits), ["_file", "_start"])
+    numbered = raw.join(splits, ["_file", "_start"])
     return numbered.withColumn("line_no", F.col("_offset") + F.col("_mono") - F.col("_first")).drop(
         "_file", "_start", "_mono", "_n", "_first", "_offset"
     )
