@@ -171,21 +171,16 @@ def score_online_batch(batch: DataFrame, scorer, false_positive_cost: float = D.
     return score_features(flagged, scorer, false_positive_cost=false_positive_cost, keep=keep)
 
 
-def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole online scorer as two checkpointed queries over the feed.
+def run_stream_scoring(feed: DataFrame, scorer, base: str) -> str:
+    """Run the online scorer over a feed stream until it has caught up; returns the audit-log folder.
 
     One query quarantines invalid messages with their reason.  The other
     computes online features in the state store and, per micro-batch, scores
-    with the production model, decides, explains and appends the records to
-    the audit log; the batch id is a partition of the log, so a replayed
-    batch replaces its own rows instead of adding them twice.
+    with the given model, decides, explains and appends the records to the
+    audit log; the batch id is a partition of the log, so a replayed batch
+    replaces its own rows instead of adding them twice.  Rerunning with the
+    same ``base`` resumes both queries from their checkpoints.
     """
-    from ledgerguard.plans.training import production_scorer
-
-    prepare(spark)
-    scorer = production_scorer(spark, tables_dir)
-    base = run_dir(spark, "stream_scoring")
-    feed = feed_stream(spark, tables_dir)
     quarantine = E.with_decoded(feed).filter(~F.col("is_valid")).select(
         "offset_id", "ingest_time", "message_key", "payload", "reason"
     )
@@ -203,15 +198,24 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         append_audit_batch(records, audit, f"{batch_id:012d}")
 
-    events = E.valid_events(feed)
     q = (
-        online_roles(events).writeStream.outputMode("append")
+        online_roles(E.valid_events(feed)).writeStream.outputMode("append")
         .option("checkpointLocation", f"{base}/checkpoint")
         .foreachBatch(score_and_log)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
+    return audit
+
+
+def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole online scorer over the feed table, with the ledger's production model."""
+    from ledgerguard.plans.training import production_scorer
+
+    prepare(spark)
+    scorer = production_scorer(spark, tables_dir)
+    audit = run_stream_scoring(feed_stream(spark, tables_dir), scorer, run_dir(spark, "stream_scoring"))
     back = spark.read.parquet(audit)
     return back.select(
         "offset_id", "transaction_id", "sender_txn_count_recent", "recipient_txn_count_recent",

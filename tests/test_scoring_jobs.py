@@ -54,3 +54,39 @@ def test_gate_accepts_within_the_allowed_loss(spark):
     exact = {r["model_version"]: r["accepted"] for r in training.evaluation_gate(runs, max_loss=0.0078125).collect()}
     assert exact["a"] is True
     assert training.evaluation_gate(runs.filter(F.col("role") != "production")).count() == 0
+
+
+def test_stream_scoring_resumes_without_loss_or_repeats(spark):
+    import shutil
+
+    from test_online_state import _chunked_feed
+
+    from ledgerguard.sources.events import FEED_SCHEMA
+
+    tables = data_dir("odd")
+    scorer = training.production_scorer(spark, data_dir("sf0.001"))
+    work = tempfile.mkdtemp(prefix="scoring-restart-")
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    files = _chunked_feed(spark, tables, feed_dir, 3)
+    base = os.path.join(work, "run")
+
+    def run():
+        stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+        return streams.run_stream_scoring(stream, scorer, base)
+
+    for k, (src, dst) in enumerate(files[:1]):
+        shutil.copy(src, dst)
+        os.utime(dst, (1_000_000 + k, 1_000_000 + k))
+    run()
+    for k, (src, dst) in enumerate(files[1:], start=1):
+        shutil.copy(src, dst)
+        os.utime(dst, (1_000_000 + k, 1_000_000 + k))
+    audit = spark.read.parquet(run())
+    expected = duck(tables).sql(streams_sql.STREAM_VELOCITY_SQL).fetchall()
+    got = {r["offset_id"]: (r["sender_txn_count_recent"], r["recipient_txn_count_recent"]) for r in audit.collect()}
+    assert audit.count() == len(got) == len(expected)
+    assert got == {o: (s, r) for o, _, s, r in expected}
+    quarantined = spark.read.parquet(os.path.join(base, "quarantine", "data"))
+    assert quarantined.count() == quarantined.select("offset_id").distinct().count() > 0
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
