@@ -7,15 +7,19 @@ see each other.
 
 Plan, designed for entities that hold a large share of all rows:
 
-1. Rows are first reduced to one row per (entity, instant) with the measures
-   summed.  Hourly ledgers collapse to a few hundred rows per entity, and the
-   aggregate combines map-side, so a hot merchant costs little.
-2. Each instant is placed in its time bucket of width ``window`` and copied
-   into the next bucket.  A range window partitioned by (entity, bucket) then
-   sees every earlier instant a row needs, and one task never holds more than
-   two windows of one entity's instants.
-3. The per-instant results are joined back on (entity, instant).  The join
-   spreads a hot entity over all its instants; AQE splits a hot instant.
+1. Rows are reduced to one row per (entity, instant) with the measures
+   summed; the aggregate combines map-side, so a hot entity on an hourly clock
+   costs a few hundred rows.
+2. The window sum is a difference of prefix sums: S[t - w, t) = C(t) - C(t - w),
+   with C(x) the entity's total over instants before x.  Each instant adds two
+   query points, t and t - w, beside its data point.
+3. Points are cut into narrow time buckets.  A running sum partitioned by
+   (entity, bucket), with query points ordered before data points at the same
+   instant, gives each query the part of C(x) inside its bucket; a small table
+   with one row per (entity, bucket) gives the part before the bucket.  No
+   task ever holds more than one narrow bucket of one entity, however hot.
+4. The two query values of each instant are combined and joined back to the
+   rows on (entity, instant).
 """
 
 from __future__ import annotations
@@ -35,13 +39,15 @@ def trailing_sums(
     ts: str,
     window_micros: int,
     measures: Mapping[str, Column],
+    bucket_micros: int = D.MICROS_PER_HOUR,
 ) -> DataFrame:
     """Add, per row, the sum of each measure over the entity's rows in [t - window, t).
 
     Output columns are named like the measures; an empty window gives null.
-    A null entity id is one entity of its own.
+    A null entity id is one entity of its own.  ``bucket_micros`` sets how
+    finely a hot entity's history is cut; it changes the plan, not the result.
     """
-    w = int(window_micros)
+    w, b = int(window_micros), int(bucket_micros)
     names = list(measures)
     inner = {n: f"_m{i}" for i, n in enumerate(names)}
     per_instant = (
@@ -53,13 +59,58 @@ def trailing_sums(
         .groupBy("_k", "_t")
         .agg(*[F.sum(inner[n]).alias(inner[n]) for n in names])
     )
-    spread = per_instant.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "_b", F.floor(F.col("_t") / F.lit(w)) + F.col("_shift")
+    zero = [F.lit(0).cast(per_instant.schema[inner[n]].dataType) for n in names]
+    # kind 0: query point at the window's upper end t, 1: at its lower end t - w, 2: data.
+    points = per_instant.select(
+        "_k",
+        "_t",
+        F.explode(
+            F.array(
+                F.struct(F.col("_t").alias("_x"), F.lit(0).alias("_kind")),
+                F.struct((F.col("_t") - F.lit(w)).alias("_x"), F.lit(1).alias("_kind")),
+                F.struct(F.col("_t").alias("_x"), F.lit(2).alias("_kind")),
+            )
+        ).alias("_p"),
+        *[F.col(inner[n]) for n in names],
+    ).select(
+        "_k",
+        "_t",
+        F.col("_p._x").alias("_x"),
+        F.col("_p._kind").alias("_kind"),
+        F.floor(F.col("_p._x") / F.lit(b)).alias("_b"),
+        *[F.when(F.col("_p._kind") == 2, F.col(inner[n])).otherwise(z).alias(inner[n]) for n, z in zip(names, zero)],
     )
-    frame = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(-w, -1)
-    per_instant_out = spread.select(
-        "_k", "_t", "_shift", *[F.sum(inner[n]).over(frame).alias(n) for n in names]
-    ).filter(F.col("_shift") == 0).drop("_shift")
+    in_bucket = (
+        Window.partitionBy("_k", "_b")
+        .orderBy("_x", F.when(F.col("_kind") == 2, F.lit(1)).otherwise(F.lit(0)))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = points.select(
+        "_k", "_t", "_kind", "_b", *[F.sum(inner[n]).over(in_bucket).alias(inner[n]) for n in names]
+    ).filter(F.col("_kind") < 2)
+    totals = points.groupBy("_k", "_b").agg(
+        *[F.sum(F.when(F.col("_kind") == 2, F.col(inner[n]))).alias(f"_tot{i}") for i, n in enumerate(names)]
+    )
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_k", "_b", *[F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(names))]
+    )
+    prefix = local.join(offsets, ["_k", "_b"]).select(
+        "_k",
+        "_t",
+        "_kind",
+        *[(F.col(inner[n]) + F.col(f"_off{i}")).alias(inner[n]) for i, n in enumerate(names)],
+    )
+    sums = prefix.groupBy("_k", "_t").agg(
+        *[
+            (
+                F.sum(F.when(F.col("_kind") == 0, F.col(inner[n])))
+                - F.sum(F.when(F.col("_kind") == 1, F.col(inner[n])))
+            ).alias(n)
+            for n in names
+        ]
+    )
+    per_instant_out = sums.select("_k", "_t", *[F.when(F.col(n) != 0, F.col(n)).alias(n) for n in names])
     keyed = df.withColumn("_k", entity_key(key)).withColumn("_t", event_micros(ts))
     return keyed.join(per_instant_out, ["_k", "_t"], "left").drop("_k", "_t")
 
