@@ -19,7 +19,7 @@ from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
 from ledgerguard.session import cut_lineage, prepare, run_dir
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
-from ledgerguard.streaming.online import EVENT_FIELDS, online_roles, pair_roles
+from ledgerguard.streaming.online import online_roles, pair_roles
 
 _ONLINE: dict[tuple[str, str], str] = {}
 
@@ -222,5 +222,3 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fraud_probability", "threshold_used", "decision", "model_version",
     )
 
-
-STREAM_EVENT_COLUMNS = [f.name for f in EVENT_FIELDS]
