@@ -29,6 +29,10 @@ def decision_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.decision_counts(read_table(spark, tables_dir, "score_log"))
 
 
+def decision_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.decision_mix(read_table(spark, tables_dir, "score_log"))
+
+
 def score_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.score_histogram(read_table(spark, tables_dir, "score_log"))
 

@@ -86,3 +86,12 @@ AUDIT_LOG_SQL = """
 SELECT transaction_id, model_version, fraud_probability, decision, threshold_used, latency_ms,
        timezone('UTC', scored_at) AS scored_at, CAST(timezone('UTC', scored_at) AS DATE) AS event_date
 FROM score_log"""
+
+# Logged decisions per model, transaction type and decision, with the share of
+# the (model, type) rows each decision takes.
+DECISION_MIX_SQL = """
+WITH c AS (
+  SELECT model_version, transaction_type, decision, count(*) AS n, sum(amount) AS amount_total
+  FROM score_log GROUP BY ALL
+)
+SELECT *, n / sum(n) OVER (PARTITION BY model_version, transaction_type) AS share_of_type FROM c"""

@@ -16,7 +16,7 @@ REPORTS = {
     ],
     "evaluation": ["pr_curve", "precision_at_recall", "roc_auc", "average_precision", "evaluation_report"],
     "monitoring": [
-        "cost_decision", "top_contributions", "decision_counts", "score_histogram", "latency_percentiles",
+        "cost_decision", "top_contributions", "decision_counts", "decision_mix", "score_histogram", "latency_percentiles",
         "labels_as_of", "label_snapshot_join", "rolling_precision_recall", "expected_cost", "audit_log",
     ],
     "drift": [
