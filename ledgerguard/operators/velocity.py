@@ -48,13 +48,25 @@ def trailing_sums(
     finely a hot entity's history is cut; it changes the plan, not the result.
     """
     w, b = int(window_micros), int(bucket_micros)
-    names = list(measures)
+    # An exact row count decides empty windows; floating measures are summed
+    # as DECIMAL(38, 10), so differences of prefix sums are exact whatever an
+    # entity's running total.
+    given = dict(measures)
+    given["_rows"] = F.lit(1).cast("long")
+    names = list(given)
     inner = {n: f"_m{i}" for i, n in enumerate(names)}
+    kinds = dict(df.select(*[given[n].alias(inner[n]) for n in names]).dtypes)
+    floating = {n for n in names if kinds[inner[n]] in ("double", "float")}
+
+    def exact(n: str) -> Column:
+        c = given[n]
+        return c.try_cast("decimal(38,10)") if n in floating else c
+
     per_instant = (
         df.select(
             entity_key(key).alias("_k"),
             event_micros(ts).alias("_t"),
-            *[measures[n].alias(inner[n]) for n in names],
+            *[exact(n).alias(inner[n]) for n in names],
         )
         .groupBy("_k", "_t")
         .agg(*[F.sum(inner[n]).alias(inner[n]) for n in names])
@@ -110,7 +122,15 @@ def trailing_sums(
             for n in names
         ]
     )
-    per_instant_out = sums.select("_k", "_t", *[F.when(F.col(n) != 0, F.col(n)).alias(n) for n in names])
+    out_names = [n for n in names if n != "_rows"]
+    per_instant_out = sums.select(
+        "_k",
+        "_t",
+        *[
+            F.when(F.col("_rows") > 0, F.col(n).cast(kinds[inner[n]]) if n in floating else F.col(n)).alias(n)
+            for n in out_names
+        ],
+    )
     keyed = df.withColumn("_k", entity_key(key)).withColumn("_t", event_micros(ts))
     return keyed.join(per_instant_out, ["_k", "_t"], "left").drop("_k", "_t")
 

@@ -38,3 +38,16 @@ def test_feature_plan_stays_in_the_jvm(spark):
     tx = load_transactions(spark, data_dir("sf0.001"))
     plan = build_feature_table(tx)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_velocity_does_not_depend_on_the_bucket_width(spark):
+    from ledgerguard import defaults as D
+    from ledgerguard.operators.velocity import trailing_sums
+
+    tx = load_transactions(spark, data_dir("odd")).select("transaction_id", "recipient_id", "timestamp", "amount")
+    measures = {"n": F.lit(1).cast("long"), "s": F.when(F.isnan("amount"), None).otherwise(F.col("amount"))}
+    results = []
+    for width in (D.MICROS_PER_MINUTE, D.MICROS_PER_HOUR, 30 * D.MICROS_PER_DAY):
+        out = trailing_sums(tx, "recipient_id", "timestamp", D.MICROS_PER_DAY, measures, bucket_micros=width)
+        results.append({r["transaction_id"]: (r["n"], None if r["s"] is None else round(r["s"], 4)) for r in out.collect()})
+    assert results[0] == results[1] == results[2]
