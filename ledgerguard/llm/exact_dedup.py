@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.words import read_texts
+from ledgerguard.llm.words import mix, read_texts
 from ledgerguard.session import cut_lineage
 
 DIGESTS_PER_BUCKET = 50_000
@@ -38,8 +38,8 @@ def normalised_digest(text):
 
 
 def _places(digests: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Where a level of ``size`` places puts digests (rows of four 64-bit numbers, already uniform)."""
-    return (digests[:, 1] + np.uint64(level) * (digests[:, 2] | np.uint64(1))) % np.uint64(size)
+    """Where a level of ``size`` places puts digests (rows of four 64-bit numbers)."""
+    return mix(digests[:, 1] ^ mix(digests[:, 2] + np.uint64(level))) % np.uint64(size)
 
 
 def perfect_hash(digests: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:

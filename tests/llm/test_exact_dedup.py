@@ -10,7 +10,7 @@ from ledgerguard.llm.exact_dedup import exact_duplicates, perfect_hash, slots
 
 def test_perfect_hash_is_minimal_and_rejects_strangers():
     rng = np.random.default_rng(1)
-    for n in (0, 1, 2, 5000):
+    for n in (0, 1, *[2, 3, 4, 5] * 50, 5000):
         known = rng.integers(0, 1 << 63, (n, 4)).astype(np.uint64)
         sizes, taken, slot = perfect_hash(known)
         assert sorted(slot) == list(range(n))
