@@ -193,8 +193,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
         open_members = links.labelled()
         centre = open_members.groupBy("bucket").agg(F.min(order).alias("m"), F.max("component").alias("top"), F.min("component").alias("low"))
         centre = centre.where("top > low").select("bucket", F.col("m.b").alias("b"), F.col("m.c").alias("c"))
-        stars = open_members.join(centre, "bucket").where("component <> c").select(F.col("node").alias("a"), "b").distinct()
-        merged = links.merge(stars)
+        stars = open_members.join(centre, "bucket").where("component <> c").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
+        # Of the members met in all its buckets, a document is compared with the one it shares most buckets with.
+        merged = links.merge(stars.groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", F.col("m.b").alias("b")))
 
     one, two = (links.labelled().select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
     links.merge(one.join(two, "bucket").where("of_a < of_b").select("a", "b").distinct())
