@@ -172,6 +172,12 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, history_share: float
     )
 
 
+def remove_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Keep one document of each group of equal texts, the one with the smallest doc_id, with all its columns."""
+    kept = exact_duplicates(spark, docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among all documents, white space aside: which row of each group stays."""
     return exact_duplicates(spark, read_texts(spark, tables_dir, "documents"))

@@ -207,6 +207,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     )
 
 
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id, with all its columns."""
+    kept = near_duplicates(spark, docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents over the whole corpus, and the one of each that stays."""
     return near_duplicates(spark, read_texts(spark, tables_dir, "documents"))

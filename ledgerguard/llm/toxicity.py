@@ -168,22 +168,35 @@ def context_weight(before: str, after: str) -> float:
     return ADDRESSED if _ADDRESSED.search(before) or _ADDRESSED.search(after) else 1.0
 
 
+def _score_texts(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Score and number of counted terms of each text."""
+    scores, counts = [np.zeros(0)], [np.zeros(0, np.int64)]
+    for block in blocks(texts):
+        characters, first = _characters(block)
+        starts, ends, terms, distances = find_terms(characters, first, lexicon)
+        owners = np.searchsorted(first, starts, "right") - 1
+        clean, hits = np.ones(len(first) - 1), np.zeros(len(first) - 1, np.int64)
+        for text, start, end, weight in zip(owners, starts, ends, lexicon.weights[terms, distances]):
+            if weight > 0:
+                low, high = max(first[text], start - CONTEXT_CHARACTERS), min(first[text + 1], end + CONTEXT_CHARACTERS)
+                before, after = (characters[a:b].tobytes().decode("utf-32-le") for a, b in ((low, start), (end, high)))
+                clean[text] *= 1 - min(0.99, weight * context_weight(before, after))
+                hits[text] += 1
+        scores.append(1 - clean)
+        counts.append(hits)
+    return np.concatenate(scores), np.concatenate(counts)
+
+
 def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column("text")):
-            characters, first = _characters(block)
-            starts, ends, terms, distances = find_terms(characters, first, lexicon)
-            texts = np.searchsorted(first, starts, "right") - 1
-            clean, hits = np.ones(len(first) - 1), np.zeros(len(first) - 1, np.int64)
-            for text, start, end, weight in zip(texts, starts, ends, lexicon.weights[terms, distances]):
-                if weight > 0:
-                    low, high = max(first[text], start - CONTEXT_CHARACTERS), min(first[text + 1], end + CONTEXT_CHARACTERS)
-                    before, after = (characters[a:b].tobytes().decode("utf-32-le") for a, b in ((low, start), (end, high)))
-                    clean[text] *= 1 - min(0.99, weight * context_weight(before, after))
-                    hits[text] += 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[block.rows].cast(pa.int64()), pa.array(1 - clean), pa.array(hits)],
-                names=["doc_id", "score", "n_terms"])
+        scores, counts = _score_texts(batch.column("text"), lexicon)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.int64()), pa.array(scores), pa.array(counts)], names=["doc_id", "score", "n_terms"])
+
+
+def _keep_clean(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_score_texts(batch.column("text"), lexicon)[0] < threshold))
 
 
 def _forms(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
@@ -237,6 +250,12 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         lambda batches: _score(batches, lexicon), "doc_id bigint, score double, n_terms bigint")
 
 
+def remove_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the documents that score below ``threshold``, with all their columns."""
+    bound_batches(docs.sparkSession)
+    return docs.mapInArrow(lambda batches: _keep_clean(batches, lexicon, threshold), docs.schema)
+
+
 def is_held_out(doc_id) -> F.Column:
     """Whether a document's label is kept for measuring, never for learning."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
