@@ -7,10 +7,11 @@ confirmed on the full sets.
 
 Copies and near copies come in groups of any size, so pairs are never listed
 within a group.  Documents with equal sets count as one from the start.  Each
-bucket then compares its members with one of them, chosen at random, and linked
-documents merge into components.  This repeats as long as components merge.
-Only members of one bucket that are still in different components are compared
-with each other at the end: those are the pairs whose link could still matter.
+bucket then compares its members with a few of them, chosen at random, and
+linked documents merge into components.  This repeats while components merge and
+many pairs are open.  Only members of one bucket that are still in different
+components are compared with each other at the end: those are the pairs whose
+link could still matter.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ PERMUTATIONS = 180
 ESTIMATE_SLACK = 13
 """Pairs estimated this many hundredths below the threshold (over five standard errors) are not fetched."""
 
+CENTRES = 4
+"""Bucket members that each document is compared with before components are formed again."""
+OPEN_PAIRS = 2
+"""Remaining pairs for each distinct set up to which all are compared at once; above, another turn comes first."""
+
 _SIGNED = "doc_id bigint, n_shingles bigint, set_name binary, signature binary, bands array<bigint>"
 _KEYS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _XOR, _TIMES = _KEYS[::2], _KEYS[1::2] | np.uint64(1)
@@ -147,6 +153,25 @@ class _Links:
         """Bucket members with the component they are in."""
         return self.members.join(self.components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
+    def stars(self, turns: range) -> DataFrame:
+        """Pair each bucket member with one member of another component for each turn.
+
+        A bucket's centre is drawn by hash.  Of the centres met in all its
+        buckets, a document takes the one it shares most buckets with.
+        """
+        labelled = self.labelled()
+        order = lambda turn: F.struct(F.xxhash64("node", F.lit(turn)).alias("r"), F.col("node").alias("b"), F.col("component").alias("c"))
+        centres = labelled.groupBy("bucket").agg(F.array(*[F.min(order(turn)) for turn in turns]).alias("m"))
+        met = labelled.join(centres, "bucket").select("node", "component", F.posexplode("m").alias("turn", "m"))
+        met = met.where("component <> m.c").groupBy(F.col("node").alias("a"), "turn", F.col("m.b").alias("b")).agg(F.count("*").alias("n"))
+        return met.groupBy("a", "turn").agg(F.max(F.struct("n", "b")).alias("m")).select("a", F.col("m.b").alias("b")).distinct()
+
+    def open_pairs(self) -> int:
+        """How many pairs share a bucket but no component, counted once per bucket."""
+        sizes = self.labelled().groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
+        pairs = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+        return pairs.agg(F.sum("pairs")).first()[0] or 0
+
     def _with(self, pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{name}_{end}")), end)
@@ -185,18 +210,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(banded.join(shared, "bucket"), spark, "buckets")
 
-    links, turn = _Links(spark, docs, signed, members, similarity), 0
-    merged = True
-    while merged:
-        turn += 1
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("r"), F.col("node").alias("b"), F.col("component").alias("c"))
-        open_members = links.labelled()
-        centre = open_members.groupBy("bucket").agg(F.min(order).alias("m"), F.max("component").alias("top"), F.min("component").alias("low"))
-        centre = centre.where("top > low").select("bucket", F.col("m.b").alias("b"), F.col("m.c").alias("c"))
-        stars = open_members.join(centre, "bucket").where("component <> c").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
-        # Of the members met in all its buckets, a document is compared with the one it shares most buckets with.
-        merged = links.merge(stars.groupBy("a").agg(F.max(F.struct("n", "b")).alias("m")).select("a", F.col("m.b").alias("b")))
-
+    links, turn, merged = _Links(spark, docs, signed, members, similarity), 0, True
+    while merged and (turn == 0 or links.open_pairs() > OPEN_PAIRS * sets.count()):
+        merged = links.merge(links.stars(range(turn, turn + CENTRES)))
+        turn += CENTRES
     one, two = (links.labelled().select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
     links.merge(one.join(two, "bucket").where("of_a < of_b").select("a", "b").distinct())
 
