@@ -29,11 +29,14 @@ from ledgerguard.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75
-BAND_VALUES = 6
-PERMUTATIONS = 180
-"""Two values each make 60 bands of 6: a pair at 0.75 is missed with probability 1e-5."""
-ESTIMATE_SLACK = 13
-"""Pairs estimated this many hundredths below the threshold (over five standard errors) are not fetched."""
+BAND_VALUES = 9
+PERMUTATIONS = 450
+"""Two values each make 100 bands of 9.  A pair at 0.75 is missed with probability 4e-4, one at 0.8 with 6e-7.
+Long bands keep documents apart that share a passage only."""
+ESTIMATE_SLACK = 5
+"""Pairs estimated this many hundredths below the threshold (three and a half standard errors) are not fetched."""
+BLOCK_MEMBERS = 1_000
+"""Members of a bucket that one task compares with as many others; larger buckets are split into pairs of blocks."""
 
 CENTRES = 4
 """Bucket members that each document is compared with before components are formed again."""
@@ -116,6 +119,21 @@ def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
             yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(axis=1) >= least))
 
 
+def _across(block: pa.Table, least: float) -> pa.Table:
+    """Likely pairs between the two parts of a block (or within its one part) that no component joins yet."""
+    node, component, own = (block[c].to_numpy() for c in ("node", "component", "own"))
+    signed = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(node), -1)
+    one, two = block["one"][0].as_py(), block["two"][0].as_py()
+    left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
+    pairs = [np.zeros((0, 2), np.int64)]
+    for i in left:
+        other = right[(component[right] != component[i]) & ((node[right] > node[i]) | (one != two))]
+        near = other[(signed[other] == signed[i]).mean(axis=1) >= least]
+        pairs.append(np.stack([np.full(len(near), node[i]), node[near]], 1))
+    pairs = np.sort(np.concatenate(pairs), axis=1)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
@@ -172,6 +190,23 @@ class _Links:
         pairs = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         return pairs.agg(F.sum("pairs")).first()[0] or 0
 
+    def likely_across(self) -> DataFrame:
+        """Pairs of one bucket in different components whose signatures agree often enough.
+
+        Large buckets are dealt out as pairs of blocks, and only likely pairs leave a task.
+        """
+        least, labelled = (self.similarity - ESTIMATE_SLACK) / 100, self.labelled()
+        sizes = labelled.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        parts = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+        own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+        dealt = labelled.join(sizes.select("bucket", parts.alias("parts")), "bucket").withColumn("own", own)
+        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        dealt = dealt.select("bucket", "node", "component", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+        signed = dealt.join(self.signatures.withColumnRenamed("doc_id", "node"), "node")
+        found = signed.groupBy("bucket", "one", "two").applyInArrow(lambda block: _across(block, least), "a bigint, b bigint")
+        return found.distinct()
+
     def _with(self, pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{name}_{end}")), end)
@@ -210,12 +245,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(banded.join(shared, "bucket"), spark, "buckets")
 
-    links, turn, merged = _Links(spark, docs, signed, members, similarity), 0, True
-    while merged and (turn == 0 or links.open_pairs() > OPEN_PAIRS * sets.count()):
-        merged = links.merge(links.stars(range(turn, turn + CENTRES)))
-        turn += CENTRES
-    one, two = (links.labelled().select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    links.merge(one.join(two, "bucket").where("of_a < of_b").select("a", "b").distinct())
+    links, turn = _Links(spark, docs, signed, members, similarity), 0
+    before, pairs, enough = float("inf"), links.open_pairs(), OPEN_PAIRS * sets.count()
+    # Turns help as long as they close many pairs; what then stays open are pairs without a link.
+    while pairs and (turn == 0 or enough < pairs < before / 2):
+        links.merge(links.stars(range(turn, turn + CENTRES)))
+        turn, before, pairs = turn + CENTRES, pairs, links.open_pairs()
+    links.merge(links.likely_across())
 
     known = sets.join(links.components, "node", "left").select("set_name", F.coalesce("component", "node").alias("component_id"))
     return signed.join(known, "set_name", "left").select(

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from ledgerguard.llm import near_dedup
 from ledgerguard.llm.components import connected_components
 from ledgerguard.llm.near_dedup import near_duplicates
 
@@ -24,7 +27,9 @@ def reachable(n, linked):
     return group
 
 
-def test_groups_equal_brute_force(spark, documents):
+@pytest.mark.parametrize("members", [1000, 3])
+def test_groups_equal_brute_force(spark, documents, monkeypatch, members):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", members)
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     passage = [rng.choice(vocabulary) for _ in range(40)]
