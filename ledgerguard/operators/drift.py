@@ -177,7 +177,7 @@ def bin_counts(
 
 def _sum_over_bins(term) -> Column:
     def share(i):
-        c = F.coalesce(F.try_element_at(F.col("_counts"), i), F.lit(0)) / F.col("rows")
+        c = F.coalesce(F.try_divide(F.try_element_at(F.col("_counts"), i), F.col("rows")), F.lit(0.0))
         return F.greatest(c, F.lit(D.PSI_FLOOR))
 
     def ref(i):

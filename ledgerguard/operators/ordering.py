@@ -161,7 +161,8 @@ def kth_smallest_timestamp(df: DataFrame, ts_col: str, k: int):
 def _micros_to_datetime(us: int):
     import datetime as _dt
 
-    return _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=int(us))
+    # With its zone, so that a literal made of it does not shift with the driver's own zone.
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=int(us))
 
 
 def _targets(n: Column, probs: Sequence[float]) -> Column:

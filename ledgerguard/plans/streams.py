@@ -16,17 +16,19 @@ from ledgerguard.functions import rules
 from ledgerguard.operators.monitoring import decision_rates
 from ledgerguard.operators.sequence import sequence_columns
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
-from ledgerguard.session import cut_lineage, prepare, run_dir
+from ledgerguard.session import cut_lineage, prepare, run_dir, stream_path, table_path, table_state
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
 from ledgerguard.streaming.online import online_roles, pair_roles
 
-_ONLINE: dict[tuple[str, str], str] = {}
+_ONLINE: dict[tuple[str, str, str], str] = {}
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """The delivered feed table read as a stream from its earliest file.
 
+    File times need not follow arrival, so by default all files that are there
+    form one micro-batch, whose events the online state takes by ``offset_id``.
     A feed table is stored in few files, so a micro-batch may be a single
     split; its messages are spread over the cores before the CPU-bound JSON
     decoding.  (A Kafka source has one split per topic partition already.)
@@ -36,7 +38,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1)
     return feed.repartition(spark.sparkContext.defaultParallelism)
 
 
-def valid_event_stream(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
+def valid_event_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Valid typed events of the feed, read as a stream from its earliest entry."""
     return E.valid_events(feed_stream(spark, tables_dir, max_files))
 
@@ -56,8 +58,8 @@ def run_to_sink(stream: DataFrame, base: str, fmt: str = "parquet") -> str:
 
 
 def online_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The online features of every valid event of the feed (run once per session and feed)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The online features of every valid event of the feed (run once per session and state of the feed)."""
+    key = (spark.sparkContext.applicationId, tables_dir, table_state(spark, tables_dir, "payment_events"))
     path = _ONLINE.get(key)
     if path is None:
         path = run_to_sink(online_roles(valid_event_stream(spark, tables_dir)), run_dir(spark, "online_roles"))
@@ -134,10 +136,9 @@ def stream_monitoring_job(spark: SparkSession, tables_dir: str, lateness_minutes
     """
     prepare(spark)
     log = (
-        spark.readStream.schema(spark.read.parquet(f"{tables_dir}/score_log.parquet").schema)
-        .option("pathGlobFilter", "score_log.parquet")
+        spark.readStream.schema(spark.read.parquet(table_path(tables_dir, "score_log")).schema)
         .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
+        .parquet(stream_path(tables_dir, "score_log"))
     )
     base = run_dir(spark, "stream_monitoring")
     if lateness_minutes is not None:

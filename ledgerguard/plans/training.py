@@ -30,7 +30,7 @@ from ledgerguard.operators.split import split_cut, with_split
 from ledgerguard.operators.trees import TreeScorer, fit_tree_scorer
 from ledgerguard.plans.features import build_feature_table
 from ledgerguard.plans.transactions import load_transactions
-from ledgerguard.session import artifact_dir, cut_lineage, read_table, run_dir
+from ledgerguard.session import artifact_dir, cut_lineage, read_table, run_dir, table_state
 from ledgerguard.sources.artifacts import (
     append_audit_batch,
     append_drift_history,
@@ -44,7 +44,7 @@ from ledgerguard.sources.artifacts import (
 METRIC_COLUMNS = ("roc_auc", "pr_auc", "precision_at_recall_50", "precision_at_recall_80")
 TRAIN_COLUMNS = ("model_version", "train_rows", "test_rows", "cut_time") + METRIC_COLUMNS
 
-_WRITTEN: dict[tuple[str, str], str] = {}
+_WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
 def new_version(kind: str = "gbt") -> str:
@@ -53,8 +53,8 @@ def new_version(kind: str = "gbt") -> str:
 
 
 def written_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger's feature table, built and written once per session and ledger."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The ledger's feature table, built and written once per session and state of the ledger."""
+    key = (spark.sparkContext.applicationId, tables_dir, table_state(spark, tables_dir, "payments"))
     path = _WRITTEN.get(key)
     if path is None:
         path = run_dir(spark, "feature_table")

@@ -111,6 +111,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that matches just the table, as streams read one file only by a pattern and a folder by either."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
+def table_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A digest of the files that make up a table: their paths, sizes and times of change."""
+    from pyspark.sql import functions as F
+
+    prepare(spark)
+    files = spark.read.parquet(table_path(tables_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of the ledger, feed, label or registry set."""
     prepare(spark)

@@ -52,11 +52,11 @@ def load_baselines(spark: SparkSession, root: str, model_version: str | None = N
 
 def append_drift_history(report: DataFrame, root: str, model_version, checked_at: _dt.datetime | None = None) -> tuple[str, _dt.datetime]:
     """Append a drift report to the drift history with its check time; returns (path, checked_at)."""
-    checked_at = checked_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    checked_at = checked_at or _dt.datetime.now(_dt.timezone.utc)
     path = f"{root}/drift_checks"
     out = report.select(
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
-        (F.lit(model_version) if isinstance(model_version, str) else model_version).alias("model_version"),
+        (F.lit(model_version).cast("string") if model_version is None or isinstance(model_version, str) else model_version).alias("model_version"),
         "column_name",
         "psi",
         "status",
@@ -95,7 +95,7 @@ def register(
         "model_version": model_version,
         "model_kind": model_kind,
         "role": role,
-        "registered_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+        "registered_at": _dt.datetime.now(_dt.timezone.utc),
         "train_rows": int(train_rows),
         "roc_auc": metrics.get("roc_auc"),
         "pr_auc": metrics.get("pr_auc"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.operators.split import write_time_ordered
+from ledgerguard.session import stream_path, table_path
 
 TEXT_FIELDS = ("transaction_id", "account_id", "recipient_id", "transaction_type")
 EVENT_FIELDS = ("transaction_id", "account_id", "recipient_id", "amount", "timestamp", "transaction_type")
@@ -113,6 +114,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("key string, value string, timestamp timestamp, transaction_id long").json(path)
 
 
+END_OF_MESSAGE = "end of message"
+
+
 def _parse(payload: Column, dtype: str) -> Column:
     schema = "struct<" + ", ".join(f"`{f}`: {dtype}" for f in EVENT_FIELDS) + ">"
     return F.from_json(payload, schema)
@@ -121,7 +125,8 @@ def _parse(payload: Column, dtype: str) -> Column:
 def decode_columns(payload: Column) -> dict[str, Column]:
     """Helper columns describing the payload: object or not, and each field's kind."""
     return {
-        "_obj": F.from_json(payload, "map<string,string>"),
+        # Inside a list with a known end, text after the object breaks the parse or moves the end.
+        "_obj": F.from_json(F.concat(F.lit("["), payload, F.lit(f',"{END_OF_MESSAGE}"]')), "array<string>", {"allowSingleQuotes": "false"}),
         "_s": _parse(payload, "string"),
         "_d": _parse(payload, "double"),
         "_b": _parse(payload, "boolean"),
@@ -163,7 +168,8 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     out = df
     for name, c in decode_columns(F.col(payload)).items():
         out = out.withColumn(name, c)
-    is_obj = F.col("_obj").isNotNull()
+    whole = (F.size("_obj") == 2) & (F.try_element_at("_obj", F.lit(2)) == END_OF_MESSAGE)
+    is_obj = F.coalesce(whole & F.try_element_at("_obj", F.lit(1)).startswith("{"), F.lit(False))
     ts_text = F.col("_s.timestamp")
     iso_ok = _is_string("timestamp") & ts_text.rlike(ISO_DATETIME)
     iso_time = F.when(iso_ok, F.expr("try_cast(_s.timestamp AS TIMESTAMP)"))
@@ -224,12 +230,11 @@ def valid_events(feed: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str = "payment_events", stream: bool = False, max_files: int | None = None) -> DataFrame:
-    """Read the delivered feed table from ``folder`` as a batch or a stream from its earliest entry."""
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(FEED_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    """Read the delivered feed table, one file or a folder of part files, as a batch or a stream from its earliest entry."""
+    reader = (spark.readStream if stream else spark.read).schema(FEED_SCHEMA)
     if stream and max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    feed = reader.parquet(folder)
+    feed = reader.parquet(stream_path(folder, name) if stream else table_path(folder, name))
     return feed if stream else spread(feed)
 
 
