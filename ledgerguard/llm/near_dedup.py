@@ -11,7 +11,8 @@ bucket then compares its members with a few of them, chosen at random, and
 linked documents merge into components.  This repeats while components merge and
 many pairs are open.  Only members of one bucket that are still in different
 components are compared with each other at the end: those are the pairs whose
-link could still matter.
+link could still matter.  That happens inside blocks of bounded size, which give
+out the links that join components and no other pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ ESTIMATE_SLACK = 5
 """Pairs estimated this many hundredths below the threshold (three and a half standard errors) are not fetched."""
 BLOCK_MEMBERS = 1_000
 """Members of a bucket that one task compares with as many others; larger buckets are split into pairs of blocks."""
+BLOCK_SHINGLES = 1 << 22
+"""Shingles of those members, about; long documents make for smaller blocks."""
 
 CENTRES = 4
 """Bucket members that each document is compared with before components are formed again."""
@@ -44,6 +47,7 @@ OPEN_PAIRS = 2
 """Remaining pairs for each distinct set up to which all are compared at once; above, another turn comes first."""
 
 _SIGNED = "doc_id bigint, n_shingles bigint, set_name binary, signature binary, bands array<bigint>"
+_DEALT = ["bucket", "node", "component", "own", "one", "two"]
 _KEYS = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _XOR, _TIMES = _KEYS[::2], _KEYS[1::2] | np.uint64(1)
 
@@ -119,18 +123,36 @@ def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
             yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(axis=1) >= least))
 
 
-def _across(block: pa.Table, least: float) -> pa.Table:
-    """Likely pairs between the two parts of a block (or within its one part) that no component joins yet."""
+def _alike(block: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member of a block's first part, and those of the second in other components whose signatures agree often enough."""
     node, component, own = (block[c].to_numpy() for c in ("node", "component", "own"))
     signed = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(node), -1)
     one, two = block["one"][0].as_py(), block["two"][0].as_py()
-    left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for i in left:
+    right = np.flatnonzero(own == two)
+    for i in np.flatnonzero(own == one):
         other = right[(component[right] != component[i]) & ((node[right] > node[i]) | (one != two))]
-        near = other[(signed[other] == signed[i]).mean(axis=1) >= least]
-        pairs.append(np.stack([np.full(len(near), node[i]), node[near]], 1))
-    pairs = np.sort(np.concatenate(pairs), axis=1)
+        yield i, other[(signed[other] == signed[i]).mean(axis=1) >= least]
+
+
+def _open_members(block: pa.Table, least: float) -> pa.Table:
+    """The members of a block that look like one of another component."""
+    near = np.zeros(block.num_rows, bool)
+    for i, others in _alike(block, least):
+        near[i] |= len(others) > 0
+        near[others] = True
+    return block.select(_DEALT).filter(pa.array(near))
+
+
+def _joining_links(block: pa.Table, least: float, similarity: int) -> pa.Table:
+    """Links between the components of a block, without those that close a circle: fewer than the block has members."""
+    node, component, sets = block["node"].to_numpy(), block["component"].to_numpy().copy(), block["shingles"].to_pylist()
+    links = [np.zeros((0, 2), np.int64)]
+    for i, others in _alike(block, least):
+        for j in others:
+            if component[i] != component[j] and _similar(sets[i], sets[j], similarity):
+                links.append(np.sort(node[[i, j]])[None, :])
+                component[component == component[j]] = component[i]
+    pairs = np.concatenate(links)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
@@ -143,17 +165,18 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("doc_id")[block.rows].cast(pa.int64()), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
+def _similar(one: bytes, two: bytes, similarity: int) -> bool:
+    both = np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= similarity * (len(both) - common)
+
+
 def _linked(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough."""
     for batch in batches:
-        keep = []
-        for one, two in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-            both = np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)])
-            total = len(both)
-            both.sort()
-            common = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * common >= similarity * (total - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        sets = zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist())
+        yield batch.select(["a", "b"]).filter(pa.array([_similar(one, two, similarity) for one, two in sets], pa.bool_()))
 
 
 class _Links:
@@ -190,41 +213,48 @@ class _Links:
         pairs = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
         return pairs.agg(F.sum("pairs")).first()[0] or 0
 
-    def likely_across(self) -> DataFrame:
-        """Pairs of one bucket in different components whose signatures agree often enough.
+    def links_across(self) -> DataFrame:
+        """Links between members of one bucket that are still in different components.
 
-        Large buckets are dealt out as pairs of blocks, and only likely pairs leave a task.
+        Large buckets are dealt out as pairs of blocks.  Signatures tell which
+        members have a likely partner; only their full sets are then compared,
+        again inside blocks, so that only links leave a task.
         """
-        least, labelled = (self.similarity - ESTIMATE_SLACK) / 100, self.labelled()
+        least, similarity, labelled = (self.similarity - ESTIMATE_SLACK) / 100, self.similarity, self.labelled()
         sizes = labelled.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        parts = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+            F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        parts = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
         own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
         dealt = labelled.join(sizes.select("bucket", parts.alias("parts")), "bucket").withColumn("own", own)
         dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        dealt = dealt.select("bucket", "node", "component", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-        signed = dealt.join(self.signatures.withColumnRenamed("doc_id", "node"), "node")
-        found = signed.groupBy("bucket", "one", "two").applyInArrow(lambda block: _across(block, least), "a bigint, b bigint")
-        return found.distinct()
+        dealt = dealt.withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other")).select(_DEALT)
+        signatures, sets = (table.withColumnRenamed("doc_id", "node") for table in (self.signatures, self.sets))
+        near = dealt.join(signatures, "node").groupBy("bucket", "one", "two").applyInArrow(
+            lambda block: _open_members(block, least), dealt.schema)
+        near = cut_lineage(near, self.spark, "open")
+        return near.join(signatures, "node").join(sets, "node").groupBy("bucket", "one", "two").applyInArrow(
+            lambda block: _joining_links(block, least, similarity), "a bigint, b bigint")
 
     def _with(self, pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(column).alias(f"{name}_{end}")), end)
         return pairs.select("a", "b", f"{name}_a", f"{name}_b")
 
-    def merge(self, pairs: DataFrame) -> bool:
-        """Confirm candidate pairs and merge what they link.  False if no pair links."""
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Those of the candidate pairs that are links."""
         least, similarity = (self.similarity - ESTIMATE_SLACK) / 100, self.similarity
         likely = self._with(pairs, self.signatures, "signature", "signature").mapInArrow(
             lambda batches: _likely(batches, least), "a bigint, b bigint")
-        links = self._with(likely, self.sets, "shingles", "set").mapInArrow(
+        return self._with(likely, self.sets, "shingles", "set").mapInArrow(
             lambda batches: _linked(batches, similarity), "a bigint, b bigint")
+
+    def merge(self, links: DataFrame) -> None:
+        """Merge the components that links join."""
         links = cut_lineage(links, self.spark, "confirmed")
-        if links.isEmpty():
-            return False
-        known = self.components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        self.components = connected_components(self.spark, links.unionByName(known))
-        return True
+        if not links.isEmpty():
+            known = self.components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            self.components = connected_components(self.spark, links.unionByName(known))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -241,7 +271,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     sets = signed.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("node"))
     sets = cut_lineage(sets, spark, "sets")
     banded = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+        F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(banded.join(shared, "bucket"), spark, "buckets")
 
@@ -249,9 +279,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     before, pairs, enough = float("inf"), links.open_pairs(), OPEN_PAIRS * sets.count()
     # Turns help as long as they close many pairs; what then stays open are pairs without a link.
     while pairs and (turn == 0 or enough < pairs < before / 2):
-        links.merge(links.stars(range(turn, turn + CENTRES)))
+        links.merge(links.confirmed(links.stars(range(turn, turn + CENTRES))))
         turn, before, pairs = turn + CENTRES, pairs, links.open_pairs()
-    links.merge(links.likely_across())
+    links.merge(links.links_across())
 
     known = sets.join(links.components, "node", "left").select("set_name", F.coalesce("component", "node").alias("component_id"))
     return signed.join(known, "set_name", "left").select(
