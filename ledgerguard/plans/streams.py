@@ -195,9 +195,9 @@ def run_stream_scoring(feed: DataFrame, scorer, base: str) -> str:
             "top_contributing_features",
             ((F.unix_micros(F.current_timestamp()) - F.unix_micros("ingest_time")) / F.lit(1000.0)).alias("latency_ms"),
             F.current_timestamp().alias("scored_at"),
-            "amount", "transaction_type", "sender_txn_count_recent", "recipient_txn_count_recent",
+            "amount", "transaction_type", "sender_txn_count_recent", "recipient_txn_count_recent", "ingest_time",
         )
-        append_audit_batch(records, audit, f"{batch_id:012d}")
+        append_audit_batch(records, audit, f"{batch_id:012d}", event_time="ingest_time")
 
     q = (
         online_roles(E.valid_events(feed)).writeStream.outputMode("append")

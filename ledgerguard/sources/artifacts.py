@@ -22,13 +22,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
     )
 
 
-def append_audit_batch(records: DataFrame, path: str, batch_id: str) -> None:
+def append_audit_batch(records: DataFrame, path: str, batch_id: str, event_time: str = "scored_at") -> None:
     """Append scoring records to the audit table, partitioned by event date.
 
     The batch id is a partition column too, so writing the same batch again
-    replaces its earlier files instead of adding its rows twice.
+    replaces its earlier files instead of adding its rows twice.  That holds if
+    ``event_time`` is the same in each attempt, so it may not be the clock of
+    the attempt, which may fall on another day.
     """
-    out = records.withColumn("event_date", F.to_date("scored_at")).withColumn("batch_id", F.lit(str(batch_id)))
+    out = records.withColumn("event_date", F.to_date(event_time)).withColumn("batch_id", F.lit(str(batch_id)))
     _overwrite_partitions(out, path, ["event_date", "batch_id"])
 
 

@@ -82,7 +82,7 @@ def publish_events(
     kafka_servers: str | None = None,
     topic: str = "transactions",
 ) -> None:
-    """Backfill the feed with every transaction, keyed by sender, in (time, id) order.
+    """Backfill the feed with every transaction, keyed by sender, each sender's in (time, id) order.
 
     To Kafka when servers are given (needs the Kafka connector on the
     classpath), otherwise as JSON lines ``{key, value, timestamp}`` whose files,
@@ -96,7 +96,7 @@ def publish_events(
     )
     if kafka_servers:
         (
-            events.repartitionByRange("timestamp", "transaction_id")
+            events.repartition("key")
             .sortWithinPartitions("timestamp", "transaction_id")
             .select("key", "value")
             .write.format("kafka")

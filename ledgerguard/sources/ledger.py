@@ -43,6 +43,7 @@ TRANSACTION_COLUMNS = (
 _CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
+    "columnPruning": "false",  # else only the names of the columns in use are checked
     "mode": "FAILFAST",
     "nanValue": "NaN",
     "nullValue": "",
