@@ -122,9 +122,11 @@ def test_micro_batches_and_restart_change_nothing(spark, scale):
 
 
 def test_online_velocity_fixture(spark, tmp_path):
-    # Made-up feed: A->X at 0, A->Y at 10, B->X at 20, A->X at 90 minutes (60-minute windows).
+    # Made-up feed with 60-minute windows: id, sender, recipient, minute.  The fifth event arrives late, and
+    # the fourth and sixth have an earlier event exactly at the start of their windows.
     rows = [
-        (1, "A", "X", 0), (2, "A", "Y", 10), (3, "B", "X", 20), (4, "A", "X", 90),
+        (1, "S1", "M7", 5), (2, "S1", "M7", 35), (3, "S2", "M7", 36),
+        (4, "S1", "M9", 65), (5, "S2", "M7", 20), (6, "S1", "M7", 95),
     ]
     events = spark.createDataFrame(
         [(i, None, str(i), a, r, 10.0, f"2024-01-01 {m // 60:02d}:{m % 60:02d}:00", "PAYMENT") for i, a, r, m in rows],
@@ -133,7 +135,7 @@ def test_online_velocity_fixture(spark, tmp_path):
     ).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     out = online_features(events, sender_window_minutes=60, recipient_window_minutes=60).orderBy("offset_id")
     got = [(r["sender_txn_count_recent"], r["recipient_txn_count_recent"]) for r in out.collect()]
-    assert got == [(0, 0), (1, 0), (0, 1), (0, 0)]
+    assert got == [(0, 0), (1, 1), (0, 2), (2, 0), (0, 1), (2, 2)]
 
 
 def test_stream_velocity_matches_sql_on_small_feed(spark):
