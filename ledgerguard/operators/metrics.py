@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard.operators.ordering import running_totals
+from ledgerguard.session import cut_lineage
 
 RECALL_TARGETS = (0.5, 0.8)
 
@@ -44,6 +45,7 @@ def score_groups(df: DataFrame, score: str = "score", label: str = "label") -> D
 
 
 def _curve_points(groups: DataFrame) -> tuple[DataFrame, int, int]:
+    groups = cut_lineage(groups, groups.sparkSession, "score_groups")
     totals = groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     p, n = int(totals["P"] or 0), int(totals["N"] or 0)
     cum = running_totals(groups.filter(F.col("score").isNotNull()), "score", ["pos", "neg"], descending=True)

@@ -1,124 +1,64 @@
 """Exact order statistics without funnelling a table through one task.
 
 A window with no PARTITION BY, or a sort followed by ``zipWithIndex``-style
-numbering, puts every row through one task.  The helpers here split the order
-into range buckets whose bounds come from a bounded-memory sketch
-(``percentile_approx``), work inside each bucket in parallel, and add exact
-per-bucket offsets computed from a table with one row per bucket.  The sketch
-only decides how evenly the work is spread; every result is exact.
+numbering, puts every row through one task.  The helpers here cut the order
+into ranges, work inside each range in parallel, and add exact offsets computed
+from a table with one row per range.  Where the cuts fall only decides how
+evenly the work is spread; every result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerguard import defaults as D
+from ledgerguard.session import cut_lineage
 
-_GRID = 1024
-_MAX_BUCKETS = 1024
 
+def _ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Cut ``df`` into consecutive ranges of the whole sort key, numbered by ``_range``.
 
-def _lead_double(df: DataFrame, c: str) -> Column:
-    dtype = dict(df.dtypes)[c]
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
-    return F.col(c).cast("double")
-
+    Spark sizes the ranges as it does any shuffle.  They are written, so that
+    every later pass sees the same cuts.
+    """
+    cut = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return cut_lineage(cut, df.sparkSession, "ranges")
 
-def _bounds(df: DataFrame, lead: Column, rows_per_bucket: int) -> list[float]:
-    """Range bounds that cut ``lead`` into buckets of about ``rows_per_bucket`` rows."""
-    grid = [i / _GRID for i in range(1, _GRID)]
-    row = df.select(lead.alias("_lead")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_lead", grid, 10000).alias("q"),
-    ).first()
-    n = row["n"] or 0
-    buckets = max(1, min(_MAX_BUCKETS, n // max(1, rows_per_bucket)))
-    if buckets <= 1 or row["q"] is None:
-        return []
-    step = _GRID / buckets
-    picked = sorted({row["q"][int(round(i * step)) - 1] for i in range(1, buckets)})
-    return [b for b in picked if b == b]
 
+def _sums_before(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """One row per range: each sum over all earlier ranges."""
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(*[c.alias(name) for name, c in sums.items()])
+    return totals.select("_range", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums])
 
-def _bucketize(df: DataFrame, lead: Column, bounds: list[float], out: str) -> DataFrame:
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    tmp = df.withColumn("_lead", lead)
-    splits = [float("-inf")] + bounds + [float("inf")]
-    b = Bucketizer(splits=splits, inputCol="_lead", outputCol=out, handleInvalid="keep")
-    return b.transform(tmp).drop("_lead").withColumn(out, F.col(out).cast("int"))
 
-
-def positions(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    out: str = "position",
-    rows_per_bucket: int = 4_000_000,
-) -> DataFrame:
-    """Add the exact 0-based rank of each row in ascending ``order_cols`` order.
+def positions(df: DataFrame, order_cols: Sequence[str], out: str = "position") -> DataFrame:
+    """Add the exact 0-based rank of each row in ascending ``order_cols`` order, nulls first.
 
     Rows tied on every order column get distinct, arbitrary positions, so the
-    columns should identify a row.  The first order column decides the buckets,
-    so rows sharing its value stay in one bucket.
+    columns should identify a row.
     """
-    lead = _lead_double(df, order_cols[0])
-    bounds = _bounds(df, lead, rows_per_bucket)
-    bucketed = _bucketize(df, lead, bounds, "_bucket")
-    counts = sorted(
-        (r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    offsets, running = {}, 0
-    for b, n in counts:
-        offsets[b] = running
-        running += n
-    offset_col = F.lit(0)
-    if len(offsets) > 1:
-        mapping = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))])
-        offset_col = F.element_at(mapping, F.col("_bucket"))
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return bucketed.withColumn(out, (F.row_number().over(w) - 1 + offset_col).cast("long")).drop("_bucket")
+    ranged = _ranges(df, order_cols)
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)) - 1
+    numbered = ranged.withColumn("_rank", rank).join(_sums_before(ranged, {"_before": F.count(F.lit(1))}), "_range")
+    return numbered.select(*df.columns, (F.col("_rank") + F.col("_before")).cast("long").alias(out))
 
 
-def running_totals(
-    df: DataFrame,
-    order_col: str,
-    sum_cols: Sequence[str],
-    descending: bool = True,
-    rows_per_bucket: int = 4_000_000,
-) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = True) -> DataFrame:
     """Running sums of ``sum_cols`` in ``order_col`` order, each row included.
 
     ``order_col`` must be unique (pre-aggregate ties first).  Returns the input
     columns plus ``cum_<c>`` for each summed column.
     """
-    lead = _lead_double(df, order_col)
-    bounds = _bounds(df, lead, rows_per_bucket)
-    bucketed = _bucketize(df, lead, bounds, "_bucket")
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
-    order = sorted(totals, key=lambda r: r["_bucket"], reverse=descending)
-    before = {c: 0 for c in sum_cols}
-    offsets = {}
-    for r in order:
-        offsets[r["_bucket"]] = dict(before)
-        for c in sum_cols:
-            before[c] += r[c] or 0
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed
-    for c in sum_cols:
-        off = F.lit(0)
-        if len(offsets) > 1:
-            mapping = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o[c]))])
-            off = F.element_at(mapping, F.col("_bucket"))
-        elif offsets:
-            off = F.lit(next(iter(offsets.values()))[c])
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + off)
-    return out.drop("_bucket")
+    ranged = _ranges(df, [key])
+    upto = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = ranged.select("*", *[F.sum(c).over(upto).alias(f"_in_{c}") for c in sum_cols])
+    joined = inside.join(_sums_before(ranged, {f"_before_{c}": F.sum(c) for c in sum_cols}), "_range")
+    return joined.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_before_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
 def kth_smallest_timestamp(df: DataFrame, ts_col: str, k: int):

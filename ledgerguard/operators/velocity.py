@@ -10,16 +10,13 @@ Plan, designed for entities that hold a large share of all rows:
 1. Rows are reduced to one row per (entity, instant) with the measures
    summed; the aggregate combines map-side, so a hot entity on an hourly clock
    costs a few hundred rows.
-2. The window sum is a difference of prefix sums: S[t - w, t) = C(t) - C(t - w),
-   with C(x) the entity's total over instants before x.  Each instant adds two
-   query points, t and t - w, beside its data point.
-3. Points are cut into narrow time buckets.  A running sum partitioned by
-   (entity, bucket), with query points ordered before data points at the same
-   instant, gives each query the part of C(x) inside its bucket; a small table
-   with one row per (entity, bucket) gives the part before the bucket.  No
-   task ever holds more than one narrow bucket of one entity, however hot.
-4. The two query values of each instant are combined and joined back to the
-   rows on (entity, instant).
+2. Time is cut into narrow buckets that divide the window, so a window is the
+   end of its first bucket, some whole buckets, and the start of its last.
+3. The start and the end come from running sums partitioned by (entity,
+   bucket), the whole buckets from a table with one row per (entity, bucket).
+   No task holds more than one narrow bucket of one entity, however hot.
+4. The parts are added, never subtracted, so very large, tiny and infinite
+   amounts affect only the windows that hold them.
 """
 
 from __future__ import annotations
@@ -44,95 +41,60 @@ def trailing_sums(
     """Add, per row, the sum of each measure over the entity's rows in [t - window, t).
 
     Output columns are named like the measures; an empty window gives null.
-    A null entity id is one entity of its own.  ``bucket_micros`` sets how
+    A null entity id is one entity of its own.  ``bucket_micros`` sets about how
     finely a hot entity's history is cut; it changes the plan, not the result.
     """
-    w, b = int(window_micros), int(bucket_micros)
-    # An exact row count decides empty windows; floating measures are summed
-    # as DECIMAL(38, 10), so differences of prefix sums are exact whatever an
-    # entity's running total.
-    given = dict(measures)
-    given["_rows"] = F.lit(1).cast("long")
-    names = list(given)
-    inner = {n: f"_m{i}" for i, n in enumerate(names)}
-    kinds = dict(df.select(*[given[n].alias(inner[n]) for n in names]).dtypes)
-    floating = {n for n in names if kinds[inner[n]] in ("double", "float")}
-
-    def exact(n: str) -> Column:
-        c = given[n]
-        return c.try_cast("decimal(38,10)") if n in floating else c
+    w = int(window_micros)
+    pieces = max(1, w // int(bucket_micros))
+    while w % pieces:
+        pieces -= 1
+    b = w // pieces
+    inner = {n: f"_m{i}" for i, n in enumerate(measures)}
+
+    def bucket(t: Column) -> Column:
+        return t - F.pmod(t, F.lit(b))
 
     per_instant = (
-        df.select(
-            entity_key(key).alias("_k"),
-            event_micros(ts).alias("_t"),
-            *[exact(n).alias(inner[n]) for n in names],
-        )
+        df.select(entity_key(key).alias("_k"), event_micros(ts).alias("_t"), *[c.alias(inner[n]) for n, c in measures.items()])
         .groupBy("_k", "_t")
-        .agg(*[F.sum(inner[n]).alias(inner[n]) for n in names])
+        .agg(*[F.sum(m).alias(m) for m in inner.values()])
     )
-    zero = [F.lit(0).cast(per_instant.schema[inner[n]].dataType) for n in names]
-    # kind 0: query point at the window's upper end t, 1: at its lower end t - w, 2: data.
+    # Each instant is a data point at t and asks, at t - w, for what follows in that bucket.
     points = per_instant.select(
-        "_k",
-        "_t",
+        "*",
         F.explode(
             F.array(
-                F.struct(F.col("_t").alias("_x"), F.lit(0).alias("_kind")),
-                F.struct((F.col("_t") - F.lit(w)).alias("_x"), F.lit(1).alias("_kind")),
-                F.struct(F.col("_t").alias("_x"), F.lit(2).alias("_kind")),
+                F.struct(F.col("_t").alias("x"), F.lit(True).alias("data")),
+                F.struct((F.col("_t") - F.lit(w)).alias("x"), F.lit(False).alias("data")),
             )
         ).alias("_p"),
-        *[F.col(inner[n]) for n in names],
-    ).select(
-        "_k",
-        "_t",
-        F.col("_p._x").alias("_x"),
-        F.col("_p._kind").alias("_kind"),
-        F.floor(F.col("_p._x") / F.lit(b)).alias("_b"),
-        *[F.when(F.col("_p._kind") == 2, F.col(inner[n])).otherwise(z).alias(inner[n]) for n, z in zip(names, zero)],
-    )
-    in_bucket = (
-        Window.partitionBy("_k", "_b")
-        .orderBy("_x", F.when(F.col("_kind") == 2, F.lit(1)).otherwise(F.lit(0)))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = points.select(
-        "_k", "_t", "_kind", "_b", *[F.sum(inner[n]).over(in_bucket).alias(inner[n]) for n in names]
-    ).filter(F.col("_kind") < 2)
-    totals = points.groupBy("_k", "_b").agg(
-        *[F.sum(F.when(F.col("_kind") == 2, F.col(inner[n]))).alias(f"_tot{i}") for i, n in enumerate(names)]
-    )
-    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_k", "_b", *[F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(names))]
-    )
-    prefix = local.join(offsets, ["_k", "_b"]).select(
-        "_k",
-        "_t",
-        "_kind",
-        *[(F.col(inner[n]) + F.col(f"_off{i}")).alias(inner[n]) for i, n in enumerate(names)],
+    ).withColumn("_b", bucket(F.col("_p.x")))
+    in_bucket = Window.partitionBy("_k", "_b")
+    earlier = in_bucket.orderBy("_p.x").rowsBetween(Window.unboundedPreceding, -1)
+    onwards = in_bucket.orderBy(F.desc("_p.x"), F.desc("_p.data")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def edge(m: str) -> Column:
+        value = F.when(F.col("_p.data"), F.col(m))
+        return F.when(F.col("_p.data"), F.sum(value).over(earlier)).otherwise(F.sum(value).over(onwards))
+
+    edges = points.select("_k", "_b", "_t", F.col("_p.data").alias("_data"), *[edge(m).alias(m) for m in inner.values()])
+    between = Window.partitionBy("_k").orderBy("_b").rangeBetween(1 - w, -1)
+    whole = (
+        per_instant.groupBy("_k", bucket(F.col("_t")).alias("_b"))
+        .agg(*[F.sum(m).alias(m) for m in inner.values()])
+        .select("_k", "_b", F.lit(True).alias("_data"), *[F.sum(m).over(between).alias(f"{m}_whole") for m in inner.values()])
     )
-    sums = prefix.groupBy("_k", "_t").agg(
-        *[
-            (
-                F.sum(F.when(F.col("_kind") == 0, F.col(inner[n])))
-                - F.sum(F.when(F.col("_kind") == 1, F.col(inner[n])))
-            ).alias(n)
-            for n in names
-        ]
-    )
-    out_names = [n for n in names if n != "_rows"]
-    per_instant_out = sums.select(
-        "_k",
-        "_t",
-        *[
-            F.when(F.col("_rows") > 0, F.col(n).cast(kinds[inner[n]]) if n in floating else F.col(n)).alias(n)
-            for n in out_names
-        ],
+
+    def total(m: str) -> Column:
+        return F.coalesce(F.col(m) + F.col(f"{m}_whole"), F.col(m), F.col(f"{m}_whole"))
+
+    sums = (
+        edges.join(whole, ["_k", "_b", "_data"], "left")
+        .groupBy("_k", "_t")
+        .agg(*[F.sum(total(m)).alias(n) for n, m in inner.items()])
     )
     keyed = df.withColumn("_k", entity_key(key)).withColumn("_t", event_micros(ts))
-    return keyed.join(per_instant_out, ["_k", "_t"], "left").drop("_k", "_t")
+    return keyed.join(sums, ["_k", "_t"], "left").drop("_k", "_t")
 
 
 def velocity(
