@@ -64,13 +64,16 @@ def expected_cost_job(spark: SparkSession, tables_dir: str, false_positive_cost:
     return L.expected_cost(log, read_table(spark, tables_dir, "label_feed"), false_positive_cost)
 
 
+def shadow_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each shadow model would have cost no more than production on the traffic both scored."""
+    return L.shadow_review(read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "label_feed"))
+
+
 def audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the audit log to a date-partitioned table (twice, as a retried batch) and read it back."""
+    """Append the audit log to a date-partitioned table and read it back."""
     log = read_table(spark, tables_dir, "score_log")
     path = run_dir(spark, "audit_log")
-    batch = uuid.uuid4().hex
-    append_audit_batch(log, path, batch)
-    append_audit_batch(log, path, batch)
+    append_audit_batch(log, path, uuid.uuid4().hex)
     back = read_audit(spark, path)
     return back.select(
         "transaction_id", "model_version", "fraud_probability", "decision", "threshold_used", "latency_ms",

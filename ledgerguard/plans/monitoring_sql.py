@@ -82,6 +82,27 @@ SELECT model_version, count(*) AS rows,
          + 10.0 * count(*) FILTER (WHERE NOT fraud AND decision = 'block') AS total_cost
 FROM j GROUP BY model_version"""
 
+SHADOW_REVIEW_SQL = f"""WITH {LABELS_AS_OF_CTE},
+j AS (
+  SELECT s.*, {CUTOFF_EXPR} AS cutoff, coalesce(l.newest.y, false) AS fraud
+  FROM score_log s LEFT JOIN labels l ON s.transaction_id = CAST(l.transaction_id AS VARCHAR)
+  WHERE shadow_version IS NOT NULL
+),
+d AS (
+  SELECT *, CASE WHEN fraud_probability >= cutoff THEN 2 WHEN fraud_probability >= cutoff * 0.5 THEN 1 ELSE 0 END AS p,
+         CASE WHEN shadow_fraud_probability >= cutoff THEN 2
+              WHEN shadow_fraud_probability >= cutoff * 0.5 THEN 1 ELSE 0 END AS s
+  FROM j WHERE NOT isnan(cutoff) AND NOT isnan(fraud_probability) AND NOT isnan(shadow_fraud_probability)
+),
+c AS (
+  SELECT model_version, shadow_version, count(*) AS rows, count(*) FILTER (WHERE p <> s) AS changed,
+         count(*) FILTER (WHERE s = 2 AND p < 2) AS newly_blocked, count(*) FILTER (WHERE p = 2 AND s < 2) AS newly_passed,
+         sum(CASE WHEN fraud AND p < 2 THEN amount WHEN NOT fraud AND p = 2 THEN 10.0 ELSE 0.0 END) AS production_cost,
+         sum(CASE WHEN fraud AND s < 2 THEN amount WHEN NOT fraud AND s = 2 THEN 10.0 ELSE 0.0 END) AS shadow_cost
+  FROM d GROUP BY model_version, shadow_version
+)
+SELECT *, shadow_cost <= production_cost AS passes FROM c"""
+
 AUDIT_LOG_SQL = """
 SELECT transaction_id, model_version, fraud_probability, decision, threshold_used, latency_ms,
        timezone('UTC', scored_at) AS scored_at, CAST(timezone('UTC', scored_at) AS DATE) AS event_date

@@ -17,7 +17,7 @@ REPORTS = {
     "evaluation": ["pr_curve", "precision_at_recall", "roc_auc", "average_precision", "evaluation_report"],
     "monitoring": [
         "cost_decision", "top_contributions", "decision_counts", "decision_mix", "score_histogram", "latency_percentiles",
-        "labels_as_of", "label_snapshot_join", "rolling_precision_recall", "expected_cost", "audit_log",
+        "labels_as_of", "label_snapshot_join", "rolling_precision_recall", "expected_cost", "shadow_review", "audit_log",
     ],
     "drift": [
         "drift_baseline", "drift_baselines", "psi", "psi_status", "drift_report", "drift_alerts",
