@@ -1,8 +1,9 @@
 """Licence statements and inheritance, and dated URL lists, on small made-up trees and lists."""
 
 import datetime
+from importlib.resources import files as package_files
 
-from ledgerguard.llm.licenses import scan_licenses
+from ledgerguard.llm.licenses import STATEMENTS, scan_licenses
 from ledgerguard.llm.url_filters import filter_urls
 
 
@@ -22,6 +23,26 @@ def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     assert scan_licenses(frame.limit(0)).count() == 0
 
 
+def test_titles_texts_and_statements_within_prose_are_found(spark):
+    # Files made up for the test around real licence texts.
+    texts = package_files("ledgerguard.llm") / "license_texts"
+    read = lambda name: (texts / f"{name}.txt").read_text("utf-8")
+    prose = "we went down to the river and saw many boats that day "
+    body = read("MIT").split("\n", 4)[4]
+    cases = [(read(name), name) for name in STATEMENTS] + [
+        ("GNU GENERAL PUBLIC LICENSE", "GPL-3.0"), ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),
+        ("BSD 3-Clause License", "BSD-3-Clause"), (prose + "Released under the MIT License " + prose, "MIT"),
+        (body, "MIT"), (body + "\n" + "x = compute(y)\nprint(x)\n" + " ".join(f"name{i}" for i in range(3000)), "MIT"),
+        ("you can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+         "either version 2 of the License, or (at your option) any later version. " + prose, "GPL-2.0"),
+        (prose + "under the terms of the license of the house " + prose, None), (prose + "a driving license and the public domain " + prose, None),
+        ("SPDX-License-Identifier: ISC", None), ("SPDX-License-Identifier: MIT", "MIT"), (prose * 2000 + "license", None),
+    ]
+    frame = spark.createDataFrame([(i, f"{i}.txt", t) for i, (t, _) in enumerate(cases)], "doc_id long, path string, text string")
+    rows = {r.doc_id: r.own_license for r in scan_licenses(frame).collect()}
+    assert [rows[i] for i in range(len(cases))] == [name for _, name in cases]
+
+
 def test_entries_count_while_they_are_active(spark):
     day = lambda n: datetime.datetime(2024, 1, n)
     events = [("Bad.example", "add", day(3)), ("bad.example", "add", day(4)), ("bad.example", "remove", day(6)), ("bad.example", "add", day(9)),
