@@ -8,7 +8,8 @@ most stop after two or three.
 
 A hit counts by how reliably its term, spelled exactly or not, marks toxic
 documents, and by the words around it: quoting or reporting a term weighs less
-than addressing someone with it.
+than addressing someone with it.  Of a document's quoted hits only the heaviest
+counts, so a text that does no more than quote is not toxic.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ LEAST_EVIDENCE = 20.0
 """Log-likelihood ratio that a word's use in toxic documents must reach to become a term."""
 UNSEEN_FORM = 0.5
 CONTEXT_CHARACTERS = 60
-QUOTED, ADDRESSED = 0.4, 1.2
+QUOTED, ADDRESSED = 0.25, 1.2
+"""Factors of a hit's weight.  Weights are below 1, so a quoted term alone stays below the threshold."""
 
-_QUOTE_BEFORE = re.compile(r"[\"“„«][^\"”“»]*$|\b(?:said|says|called|wrote|quoted?|dijo|sagte|disait)\b", re.I)
-_QUOTE_AFTER = re.compile(r"^[^\"“„«]*[\"”“»]")
+# A straight quotation mark opens after a space or bracket and closes before one.
+_QUOTE_BEFORE = re.compile(r"(?:(?<![\w.,;!?])\"|[“„«])[^\"”“»]*$|\b(?:said|says|called|wrote|quoted?|dijo|sagte|disait)\b", re.I)
+_QUOTE_AFTER = re.compile(r"^[^\"“„«]*[\"”“»](?!\w)")
 _ADDRESSED = re.compile(r"\b(?:you|your|u|du|ihr|tu|vous|usted|eres)\b", re.I)
 
 _HITS = "toxic int, term int, distance int"
@@ -175,14 +178,18 @@ def _score_texts(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndar
         characters, first = _characters(block)
         starts, ends, terms, distances = find_terms(characters, first, lexicon)
         owners = np.searchsorted(first, starts, "right") - 1
-        clean, hits = np.ones(len(first) - 1), np.zeros(len(first) - 1, np.int64)
+        clean, hits, quoted = np.ones(len(first) - 1), np.zeros(len(first) - 1, np.int64), np.zeros(len(first) - 1)
         for text, start, end, weight in zip(owners, starts, ends, lexicon.weights[terms, distances]):
             if weight > 0:
                 low, high = max(first[text], start - CONTEXT_CHARACTERS), min(first[text + 1], end + CONTEXT_CHARACTERS)
                 before, after = (characters[a:b].tobytes().decode("utf-32-le") for a, b in ((low, start), (end, high)))
-                clean[text] *= 1 - min(0.99, weight * context_weight(before, after))
+                factor = context_weight(before, after)
+                if factor == QUOTED:
+                    quoted[text] = max(quoted[text], weight * factor)
+                else:
+                    clean[text] *= 1 - min(0.99, weight * factor)
                 hits[text] += 1
-        scores.append(1 - clean)
+        scores.append(1 - clean * (1 - quoted))
         counts.append(hits)
     return np.concatenate(scores), np.concatenate(counts)
 
@@ -243,7 +250,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Score every document from its whole text: doc_id, score (0 to 1), n_terms.
 
     Null and empty texts score 0.  Each hit leaves the document clean with the
-    probability that its weight lacks to 1.
+    probability that its weight lacks to 1; quoted hits count as one.
     """
     bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.toxicity import QUOTED, build_lexicon, context_weight, find_terms, learn_lexicon, toxicity_job, toxicity_scores
+from ledgerguard.llm.toxicity import QUOTED, THRESHOLD, build_lexicon, context_weight, find_terms, learn_lexicon
+from ledgerguard.llm.toxicity import remove_toxic, toxicity_job, toxicity_scores
 
 
 def edits(a, b):
@@ -39,6 +40,19 @@ def test_quotation_weighs_less_than_address():
     assert context_weight("you ", ", go") > context_weight("a ", " thing") > QUOTED
 
 
+def test_quoting_is_clean_and_abuse_is_toxic(spark, documents):
+    # Made-up words stand for abusive ones.
+    samples = spark.createDataFrame([(f"word{i} grobian flegel", 1) for i in range(200)] + [(f"word{i} other", 0) for i in range(800)], "text string, toxic int")
+    lexicon = learn_lexicon(samples)
+    assert lexicon.weights[:, 0].min() > 0.99
+    texts = ['They said "what a grobian" and left.', 'One wrote "grobian", another wrote "flegel", and a third said "grobian" again.',
+             "You are a grobian.", "What a grobian!", 'They said "hello" to everyone there. You grobian, go away.',
+             '"Good day", they said, you grobian, "and goodbye".']
+    rows = toxicity_scores(documents(texts), lexicon).collect()
+    assert [r.score >= THRESHOLD for r in sorted(rows, key=lambda r: r.doc_id)] == [False, False, True, True, True, True]
+    assert sorted(r.doc_id for r in remove_toxic(documents(texts), lexicon).collect()) == [0, 1]
+
+
 def test_odd_texts_have_a_score(spark, documents):
     # Made-up words stand for abusive ones.
     samples = spark.createDataFrame([(f"word{i} grobian other", 1) for i in range(20)] + [(f"word{i} other", 0) for i in range(80)], "text string, toxic int")
