@@ -28,7 +28,8 @@ from ledgerguard.llm.words import blocks, bound_batches, read_texts
 THRESHOLD = 0.3
 MAX_SAMPLES = 20_000
 """Labelled documents that the lexicon is learned from, at most."""
-MAX_TERMS = 300
+TERMS_PER_AUTOMATON = 300
+"""Further terms go to further automata, as the size of one grows faster than its terms."""
 EXACT_BELOW = 5
 """Shorter terms must be spelled exactly."""
 LEAST_EVIDENCE = 20.0
@@ -47,19 +48,23 @@ _HITS = "toxic int, term int, distance int"
 
 
 @dataclass
-class Lexicon:
-    """Terms with their weights by distance, and the automaton that finds them."""
+class Automaton:
+    """Finds some terms of a lexicon; ``longest`` is the length of the longest."""
 
-    terms: list[str]
-    weights: np.ndarray
+    longest: int
     classes: np.ndarray
     steps: np.ndarray
     term: np.ndarray
     distance: np.ndarray
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.terms), default=0)
+
+@dataclass
+class Lexicon:
+    """Terms with their weights by distance, and the automata that find them."""
+
+    terms: list[str]
+    weights: np.ndarray
+    automata: list[Automaton]
 
 
 def _character_classes(alphabet: list[str]) -> np.ndarray:
@@ -76,7 +81,14 @@ def _character_classes(alphabet: list[str]) -> np.ndarray:
 
 
 def build_lexicon(terms: list[str], weights: np.ndarray | None = None) -> Lexicon:
-    """Intersect the trie of ``terms`` with automata for one edit.
+    """Build automata for all ``terms``, each for at most ``TERMS_PER_AUTOMATON`` of them."""
+    starts = range(0, max(1, len(terms)), TERMS_PER_AUTOMATON)
+    automata = [_build_automaton(terms[k : k + TERMS_PER_AUTOMATON], k) for k in starts]
+    return Lexicon(terms, np.ones((len(terms), 2)) if weights is None else weights, automata)
+
+
+def _build_automaton(terms: list[str], offset: int) -> Automaton:
+    """Intersect the trie of ``terms``, numbered from ``offset``, with automata for one edit.
 
     A state is a set of trie nodes, each with the fewest edits that lead there;
     state 0 accepts nothing any more.
@@ -128,34 +140,42 @@ def build_lexicon(terms: list[str], weights: np.ndarray | None = None) -> Lexico
             row.append(states[to])
         rows.append(row)
     found = np.array([accepted(s) for s in order], np.int32)
-    weights = np.ones((len(terms), 2)) if weights is None else weights
-    return Lexicon(terms, weights, _character_classes(alphabet), np.array(rows, np.int32), found[:, 0], found[:, 1])
+    term = np.where(found[:, 0] >= 0, found[:, 0] + offset, -1)
+    return Automaton(max(map(len, terms), default=0), _character_classes(alphabet), np.array(rows, np.int32), term, found[:, 1])
 
 
 def find_terms(characters: np.ndarray, breaks: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
     """Words (start, end) of texts that lie end to end which are terms or one edit away, with term and distance."""
+    found = [np.stack(_run(characters, breaks, automaton)) for automaton in lexicon.automata]
+    starts, ends, terms, distances = np.concatenate(found, axis=1)
+    # Of several automata's terms for a word, the closest counts.
+    order = np.lexsort((terms, distances, starts))
+    order = order[np.diff(starts[order], prepend=-1) > 0]
+    return starts[order], ends[order], terms[order], distances[order]
+
+
+def _run(characters: np.ndarray, breaks: np.ndarray, automaton: Automaton) -> tuple[np.ndarray, ...]:
+    """The words that one automaton accepts, as ``find_terms`` gives them."""
     n = len(characters)
-    classes = lexicon.classes[np.minimum(characters, 0xFFFF)]
+    classes = automaton.classes[np.minimum(characters, 0xFFFF)]
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = classes > 0
     edge = np.zeros(n + 1, bool)
     edge[breaks] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     lengths = np.flatnonzero(inside[:-1] & (~inside[1:] | edge)) - starts
-    alive = np.flatnonzero(lengths <= lexicon.longest + 1)
+    alive = np.flatnonzero(lengths <= automaton.longest + 1)
     state, hits, states = np.ones(len(alive), np.int32), [], []
-    for k in range(lexicon.longest + 2):
+    for k in range(automaton.longest + 2):
         over = lengths[alive] == k
-        accepts = over & (lexicon.term[state] >= 0)
+        accepts = over & (automaton.term[state] >= 0)
         hits.append(alive[accepts])
         states.append(state[accepts])
         alive, state = alive[~over], state[~over]
-        state = lexicon.steps[state, classes[starts[alive] + k]]
+        state = automaton.steps[state, classes[starts[alive] + k]]
         alive, state = alive[state > 0], state[state > 0]
     hits, states = np.concatenate(hits), np.concatenate(states)
-    order = np.argsort(hits)
-    hits, states = hits[order], states[order]
-    return starts[hits], starts[hits] + lengths[hits], lexicon.term[states], lexicon.distance[states]
+    return starts[hits], starts[hits] + lengths[hits], automaton.term[states], automaton.distance[states]
 
 
 def _characters(block) -> tuple[np.ndarray, np.ndarray]:
@@ -220,10 +240,10 @@ def _forms(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.R
                 names=["toxic", "term", "distance"])
 
 
-def learn_lexicon(samples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
+def learn_lexicon(samples: DataFrame) -> Lexicon:
     """Learn terms and weights from ``samples``: text and toxic (0 or 1).
 
-    Words are compared by the number of documents that have them.  Without toxic
+    Words are compared by the number of documents that have them, and all with enough evidence become terms.  Without toxic
     samples the lexicon is empty and every text scores 0.
     """
     toxic, every = samples.agg(F.sum("toxic"), F.count("*")).first()
@@ -236,7 +256,7 @@ def learn_lexicon(samples: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     surprise = lambda part, expected: F.when(part > 0, part * F.log(part / expected)).otherwise(0.0)
     evidence = 2 * (surprise(F.col("t"), F.col("n") * share) + surprise(F.col("n") - F.col("t"), F.col("n") * (1 - share)))
     ranked = counts.where(F.col("t") > 0.8 * F.col("n")).withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    terms = [r.word for r in ranked.orderBy(F.desc("evidence"), "word").limit(max_terms).collect()]
+    terms = [r.word for r in ranked.orderBy(F.desc("evidence"), "word").collect()]
     lexicon = build_lexicon(terms)
     forms = samples.select("text", "toxic").mapInArrow(lambda batches: _forms(batches, lexicon), _HITS)
     weights = np.full((len(terms), 2), UNSEEN_FORM)

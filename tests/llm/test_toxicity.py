@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.toxicity import QUOTED, THRESHOLD, build_lexicon, context_weight, find_terms, learn_lexicon
+from ledgerguard.llm.toxicity import QUOTED, TERMS_PER_AUTOMATON, THRESHOLD, build_lexicon, context_weight, find_terms, learn_lexicon
 from ledgerguard.llm.toxicity import remove_toxic, toxicity_job, toxicity_scores
 
 
@@ -53,6 +53,16 @@ def test_quoting_is_clean_and_abuse_is_toxic(spark, documents):
     assert sorted(r.doc_id for r in remove_toxic(documents(texts), lexicon).collect()) == [0, 1]
 
 
+def test_every_term_with_evidence_is_kept(spark, documents):
+    # Made-up words stand for abusive ones.
+    terms = ["".join(random.Random(i).choices("abcdefghij", k=9)) for i in range(TERMS_PER_AUTOMATON + 20)]
+    samples = spark.createDataFrame([(" ".join(terms), 1)] * 30 + [("other", 0)] * 70, "text string, toxic int")
+    lexicon = learn_lexicon(samples)
+    assert sorted(lexicon.terms) == sorted(terms)
+    rows = toxicity_scores(documents([f"x {t[:4]}z{t[5:]} y" for t in terms] + terms), lexicon).collect()
+    assert all(r.score >= THRESHOLD and r.n_terms == 1 for r in rows)
+
+
 def test_odd_texts_have_a_score(spark, documents):
     # Made-up words stand for abusive ones.
     samples = spark.createDataFrame([(f"word{i} grobian other", 1) for i in range(20)] + [(f"word{i} other", 0) for i in range(80)], "text string, toxic int")
