@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.words import blocks, bound_batches, mix, read_texts
 
 MAX_SAMPLES = 2_000
-"""Labelled documents that the model is fitted on, at most."""
+"""Labelled documents that the model is fitted on, at most, unless there are more languages."""
 BUCKETS, DIMENSIONS, LENGTHS = 1 << 13, 12, (2, 3, 4)
 EPOCHS, RATE, BATCH = 30, 1.0, 64
 DOUBTFUL_SHARE = 0.01
@@ -106,7 +106,10 @@ def learn_languages(samples: DataFrame) -> LanguageModel:
     for i, (b, n) in enumerate(zip(rows["buckets"].to_pylist(), rows["counts"].to_pylist())):
         features[i, b] = np.array(n, np.float32) / max(1, sum(n))
     labels = np.array([names.index(x) for x in rows["lang"].to_pylist()])
-    aside = np.arange(len(labels)) % 5 == 4
+    # Every fifth row of each language is kept aside, so rare ones are fitted too.
+    order = np.argsort(labels, kind="stable")
+    aside = np.zeros(len(labels), bool)
+    aside[order] = (np.arange(len(labels)) - np.searchsorted(labels[order], labels[order])) % 5 == 4
     scores = fit(features[~aside], labels[~aside], len(names))
     logits, truth = features[aside] @ scores, labels[aside]
     doubtful = 0.0
@@ -119,6 +122,25 @@ def learn_languages(samples: DataFrame) -> LanguageModel:
     return LanguageModel(names, scores.astype(np.float32), doubtful)
 
 
+def draw_samples(labelled: DataFrame, most: int = MAX_SAMPLES) -> DataFrame:
+    """The ids and languages of about ``most`` documents, as evenly over languages as their rows allow.
+
+    ``labelled`` has doc_id and lang.  Every language is drawn, in an order that hashing its ids gives.
+    """
+    spark, left, languages = labelled.sparkSession, most, []
+    counts = sorted((r["count"], r.lang) for r in labelled.groupBy("lang").count().collect())
+    for k, (count, lang) in enumerate(counts):
+        share = min(count, max(1, left // (len(counts) - k)))
+        left -= share
+        # Twice the share and some more pass the hash, so that ranking sees few rows of a large language.
+        languages.append((lang, share, min(1.0, (2 * share + 50) / count)))
+    shares = spark.createDataFrame(languages, "lang string, share int, passing double")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    few = labelled.select("doc_id", "lang").join(F.broadcast(shares), "lang").where(chance < F.col("passing"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    return few.withColumn("rank", rank).where("rank <= share").select("doc_id", "lang")
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text"), 1 << 20):
@@ -154,6 +176,5 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_texts(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     usable = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_SAMPLES)
-    model = learn_languages(usable.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    model = learn_languages(usable.join(F.broadcast(draw_samples(usable)), ["doc_id", "lang"], "left_semi"))
     return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "doubtful")

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerguard.llm.language_id import language_job, learn_languages, predict_languages
+from ledgerguard.llm.language_id import MAX_SAMPLES, draw_samples, language_job, learn_languages, predict_languages
 from ledgerguard.llm.secret_scan import find_secrets, learn_ratios, secrets_job
 
 
@@ -21,6 +21,18 @@ def test_held_out_languages(spark):
     assert right > 0.95
 
 
+def test_rare_languages_are_learned(spark, documents):
+    common = spark.range(40_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 3 = 0, 'de', 'en')").alias("lang"), F.expr(
+        "concat(if(id % 3 = 0, 'der Hund und die Katze ', 'the cat and the dog '), id)").alias("text"))
+    rare = spark.createDataFrame([(50_000 + i, "fi", f"kissa ja koira {i}") for i in range(4)], common.schema)
+    docs = common.unionByName(rare)
+    drawn = {r.lang: r["count"] for r in draw_samples(docs).groupBy("lang").count().collect()}
+    assert drawn == {"fi": 4, "de": (MAX_SAMPLES - 4) // 2, "en": (MAX_SAMPLES - 4) // 2}
+    model = learn_languages(docs.join(draw_samples(docs), ["doc_id", "lang"], "left_semi"))
+    rows = predict_languages(documents(["koira ja kissa", "the dog and the cat", "die Katze und der Hund"]), model).collect()
+    assert [r.lang_pred for r in sorted(rows, key=lambda r: r.doc_id)] == ["fi", "en", "de"]
+
+
 def test_odd_texts_have_a_language(spark, documents):
     samples = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20, "text string, lang string")
     rows = predict_languages(documents([None, "", "12 !", "the dog", "die Katze und der Hund", "the " * 50_000]), learn_languages(samples)).collect()
