@@ -56,12 +56,11 @@ _CSV_OPTIONS = {
 
 
 def write_ledger_csv(payments: DataFrame, path: str) -> None:
-    """Write ledger lines as one CSV file with header, in ``row_id`` order."""
+    """Write ledger lines in ``row_id`` order as CSV files with headers, one per range, whose names follow that order."""
     cols = [f.name for f in LEDGER_SCHEMA.fields]
     (
         payments.orderBy("row_id")
         .select(*cols)
-        .coalesce(1)
         .write.options(**_CSV_OPTIONS)
         .option("quoteAll", "false")
         .csv(path)

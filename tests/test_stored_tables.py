@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerguard.operators.trees import fit_tree_scorer
 from ledgerguard.sources.artifacts import append_audit_batch, read_audit
 from ledgerguard.sources.events import encode_events, publish_events, read_published
-from ledgerguard.sources.ledger import LEDGER_SCHEMA, read_ledger_csv
+from ledgerguard.sources.ledger import LEDGER_SCHEMA, read_ledger_csv, write_ledger_csv
 
 
 def test_batch_replayed_on_the_next_day_replaces_itself(spark, tmp_path):
@@ -38,6 +38,20 @@ def test_ledger_header_is_checked_in_columns_that_are_not_read(spark, tmp_path,
             amounts.collect()
 
 
+def test_ledger_is_written_in_ranges_that_keep_its_order(spark, tmp_path):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields if f.name != "step"]
+    lines = spark.range(5000).select((4999 - F.col("id")).alias("row_id"), (4999 - F.col("id")).cast("int").alias("step"), *columns)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_ledger_csv(lines, str(tmp_path / "ledger"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(list((tmp_path / "ledger").glob("part-*.csv"))) > 1
+    back = read_ledger_csv(spark, str(tmp_path / "ledger"))
+    assert back.count() == 5000 and back.where("line_no <> step").count() == 0
+
+
 def transactions(spark):
     at = dt.datetime(2024, 2, 29, 23, 0, 0, 250_000)
     rows = [(7, "C \"7\"", "M1", at, 12.5, "PAYMENT"), (8, None, "M2", at, float("nan"), "TRANSFER"), (6, "C6", "M1", at, None, "CASH_OUT")]
