@@ -5,7 +5,7 @@ array lists the word positions whose next words may occur in a test item,
 sorted by those words; suffixes that begin with a word no test item has are left
 out, as no test suffix can match them.  Every test suffix is then
 binary-searched in every shard.  The range it finds gives all its verbatim
-occurrences, and neighbouring occurrences join into the longest matches.
+occurrences; those of consecutive windows of one item join into its longest match.
 
 Documents are read once and never shuffled.  The test set is a query set: it
 goes to the executors in parts of at most ``PART_BYTES`` of text, each run
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.words import ALPHANUMERIC, Words, blocks, bound_batches, find_words, read_texts
+from ledgerguard.session import cut_lineage
 
 WINDOW = 10
 PART_BYTES = 32 << 20
@@ -37,7 +38,7 @@ class TestSuffixes:
 
     A window is ``size`` consecutive words of an item, or the whole item if it is
     shorter.  ``windows[m]`` holds the windows of m words (rows) and ``owners[m]``
-    their items; word numbers start at 1, and 0 stands for any other word.
+    their items, ``places[m]`` where they start there; word numbers start at 1, and 0 stands for any other word.
     """
 
     __test__ = False
@@ -54,9 +55,8 @@ class TestSuffixes:
             if m := min(size, len(names)):
                 numbers = np.searchsorted(self.vocabulary, names) + 1
                 rows = np.lib.stride_tricks.sliding_window_view(numbers, m)
-                windows.setdefault(m, []).append((rows, np.full(len(rows), item)))
-        self.windows = {m: np.concatenate([w for w, _ in x]) for m, x in windows.items()}
-        self.owners = {m: np.concatenate([o for _, o in x]) for m, x in windows.items()}
+                windows.setdefault(m, []).append((rows, np.full(len(rows), item), np.arange(len(rows))))
+        self.windows, self.owners, self.places = ({m: np.concatenate([w[k] for w in x]) for m, x in windows.items()} for k in range(3))
 
     def numbers(self, names: np.ndarray) -> np.ndarray:
         """The vocabulary's number of each word, 0 for words that no item has."""
@@ -84,8 +84,8 @@ def _ordered_keys(shard: np.ndarray, at: np.ndarray, windows: np.ndarray) -> tup
     return rank[: len(at)], rank[len(at) :]
 
 
-def search_shard(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Occurrences of all test windows in a shard: first words, numbers of words, items."""
+def search_shard(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
+    """Occurrences of all test windows in a shard: first words, numbers of words, items, places in the items."""
     shard = tests.numbers(words.names)
     known = shard > 0
     text_end = np.repeat(words.first[1:], words.counts)
@@ -102,12 +102,23 @@ def search_shard(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, np.ndar
         low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
         count = high - low
         hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        found.append((suffix_array[hits], np.full(len(hits), m), np.repeat(tests.owners[m], count)))
+        found.append((suffix_array[hits], np.full(len(hits), m), np.repeat(tests.owners[m], count), np.repeat(tests.places[m], count)))
     if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
+        return tuple(np.zeros((4, 0), int))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _longest(first: np.ndarray, length: np.ndarray, item: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and lengths of verbatim matches: occurrences of consecutive windows of one item, joined."""
+    shift = first - place
+    order = np.lexsort((first, shift, item))
+    first, length, item, shift = first[order], length[order], item[order], shift[order]
+    opens = np.ones(len(first) + 1, bool)
+    opens[1:-1] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (first[1:] != first[:-1] + 1)
+    starts, ends = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+    return first[starts], first[ends] + length[ends] - first[starts]
+
+
 def _spread(first: np.ndarray, length: np.ndarray, n: int) -> np.ndarray:
     """Which of n words lie in any of the given stretches."""
     change = np.bincount(first, minlength=n + 1) - np.bincount(first + length, minlength=n + 1)
@@ -118,7 +129,7 @@ def _find(batches: Iterator[pa.RecordBatch], tests: TestSuffixes) -> Iterator[pa
     for batch in batches:
         for block in blocks(batch.column("text")):
             words = find_words(block, ALPHANUMERIC, lower=True)
-            first, length, item = search_shard(words, tests)
+            first, length, item, place = search_shard(words, tests)
             n, texts = len(words.names), len(words.counts)
             covered = np.append(_spread(first, length, n), False)
             before = np.append(False, covered[:-1])
@@ -132,7 +143,8 @@ def _find(batches: Iterator[pa.RecordBatch], tests: TestSuffixes) -> Iterator[pa
             pairs = np.unique(np.stack([np.searchsorted(words.first, first, "right") - 1, item], 1), axis=0)
             hit = np.diff(np.append(0, np.cumsum(covered))[words.first])
             longest = np.zeros(texts, np.int32)
-            np.maximum.at(longest, text, (edge_ends - edge_starts).astype(np.int32))
+            match, size = _longest(first, length, item, place)
+            np.maximum.at(longest, np.searchsorted(words.first, match, "right") - 1, size.astype(np.int32))
             spans = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
             owned = np.searchsorted(pairs[:, 0], np.arange(texts + 1)).astype(np.int32)
             names = pa.array(tests.item_ids, pa.string()).take(pa.array(pairs[:, 1]))
@@ -152,9 +164,9 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text.  Words are
     runs of ASCII letters, digits and non-ASCII characters, A-Z as a-z.  Returns
-    per document and part of the test set: doc_id, n_words, n_hit (words inside
-    any occurrence), items (ids, distinct), longest_match (in words), and the
-    word positions where matches start and end.  Null and empty texts have no
+    per document: doc_id, n_words, n_hit (words inside any occurrence), items
+    (ids, distinct), longest_match (most consecutive words of one item), and the
+    word positions where stretches inside occurrences start and end.  Null and empty texts have no
     words and match nothing; so do items without words.  An empty test set
     leaves every document with no match.
     """
@@ -167,6 +179,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
         own = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
         tests = TestSuffixes([r.item_id for r in own], [r.text for r in own], window)
         found = docs.select("doc_id", "text").mapInArrow(lambda batches, tests=tests: _find(batches, tests), _MATCHES)
+        if parts > 1:  # written, so that no part stays here while the next is collected
+            found = cut_lineage(found, docs.sparkSession, "benchmark-matches")
         results = found if results is None else results.unionByName(found)
     return results if parts == 1 else _joined(results)
 
@@ -175,13 +189,15 @@ def _joined(parts: DataFrame) -> DataFrame:
     """Join the matches that the parts of a large test set have in each document."""
     covered = F.array_distinct(F.flatten(F.collect_list(F.flatten(F.transform(
         F.arrays_zip("match_starts", "match_ends"), lambda s: F.sequence(s["match_starts"], s["match_ends"] - 1))))))
-    return parts.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.size(covered).cast("long").alias("n_hit"),
+    joined = parts.groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"), covered.alias("covered"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
         F.max("longest_match").alias("longest_match"),
-        F.flatten(F.collect_list("match_starts")).alias("match_starts"),
-        F.flatten(F.collect_list("match_ends")).alias("match_ends"),
     )
+    after = F.transform("covered", lambda p: p + 1)
+    return joined.select(
+        "doc_id", "n_words", F.size("covered").cast("long").alias("n_hit"), "items", "longest_match",
+        F.array_sort(F.array_except("covered", after)).alias("match_starts"), F.array_sort(F.array_except(after, "covered")).alias("match_ends"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

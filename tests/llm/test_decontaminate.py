@@ -24,6 +24,19 @@ def plain(text, items, size):
     return len(words), len(hit), sorted(found)
 
 
+def longest(text, items, size):
+    """Most consecutive words that a text shares with one item, if they hold a window of it."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, most = split(text), 0
+    for own in (split(t) for _, t in items):
+        row = [0] * (len(own) + 1)
+        for word in words:
+            row = [0] + [row[k] + 1 if word == w else 0 for k, w in enumerate(own)]
+            if own and max(row) >= min(size, len(own)):
+                most = max(most, max(row))
+    return most
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_matches_equal_a_plain_search(spark, documents, monkeypatch, part_bytes):
     monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
@@ -38,9 +51,18 @@ def test_matches_equal_a_plain_search(spark, documents, monkeypatch, part_bytes)
     for i, t in enumerate(texts):
         r = rows[i]
         assert (r.n_words, r.n_hit, sorted(r["items"])) == plain(t, items, 5), t
-        if part_bytes > 200:
-            assert sum(b - a for a, b in zip(r.match_starts, r.match_ends)) == r.n_hit
-            assert max([b - a for a, b in zip(r.match_starts, r.match_ends)], default=0) == r.longest_match
+        assert sum(b - a for a, b in zip(r.match_starts, r.match_ends)) == r.n_hit
+        assert all(b < a for b, a in zip(r.match_ends, r.match_starts[1:]))
+        assert r.longest_match == longest(t, items, 5), t
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100])
+def test_neighbouring_items_are_matches_of_their_own(spark, documents, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
+    items = [(k, " ".join(f"w{k}x{i}" for i in range(20))) for k in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    row = find_matches(documents([" ".join(t for _, t in items)]), benchmark).first()
+    assert (row.longest_match, row.n_hit, row.match_starts, row.match_ends) == (20, 120, [0], [120])
 
 
 def test_affected_documents_go(spark, documents):
