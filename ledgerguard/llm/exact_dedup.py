@@ -26,6 +26,7 @@ from ledgerguard.session import cut_lineage
 
 DIGESTS_PER_BUCKET = 50_000
 ROOM = 2
+ROW = "_row"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _INDEX = "bucket int, levels array<int>, taken binary, digests binary, winners array<bigint>, sizes array<bigint>"
@@ -148,34 +149,51 @@ def match_history(groups: DataFrame, index: DataFrame, buckets: int) -> DataFram
 def exact_duplicates(spark: SparkSession, docs: DataFrame, history_share: float = 0.5) -> DataFrame:
     """Find the row that stays for every document.
 
-    ``docs`` has unique ``doc_id`` and ``text``; other columns are ignored.  The
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  The
     documents with the lowest ids (``history_share`` of the id range) are the
     history and the rest is matched against it, so the smallest id of equal
     texts stays.  Returns one row per document: doc_id, keep_id, group_size,
-    kept, text_sha256.  Null and empty texts are equal.  An empty table gives an
-    empty result.
+    kept, text_sha256.  Null and empty texts are equal.  Of rows that repeat an id
+    and text one is kept; a row without id is kept only if no equal text has one,
+    and keep_id is then null.  An empty table gives an empty result.
     """
-    digests = docs.select("doc_id", F.unhex(normalised_digest(F.col("text"))).alias("digest"))
+    return _mark(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), history_share).drop(ROW)
+
+
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with a key of their own in column ``ROW``, as ids may be null or repeat."""
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "rows")
+
+
+def first_row():
+    """Aggregates the key of the row with the smallest doc_id, rows without one last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", ROW))[ROW]
+
+
+def _mark(spark: SparkSession, docs: DataFrame, history_share: float = 0.5) -> DataFrame:
+    """``exact_duplicates`` of rows that have a key, with that key."""
+    digests = docs.select(ROW, "doc_id", F.unhex(normalised_digest(F.col("text"))).alias("digest"))
     digests = cut_lineage(digests, spark, "digests")
     low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
     split = 0 if low is None else low + int((high - low) * history_share)
     history = cut_lineage(digest_groups(digests.where(F.col("doc_id") <= split)), spark, "digest-groups")
     index, buckets = build_index(spark, history)
-    new = digest_groups(digests.where(F.col("doc_id") > split))
+    new = digest_groups(digests.where((F.col("doc_id") > split) | F.col("doc_id").isNull()))
     matched = match_history(new, index, buckets)
     # Groups of the history grow by the new copies; a group is in either part once.
     groups = history.unionByName(matched).groupBy("digest").agg(
         F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
+    groups = groups.join(digests.groupBy("digest").agg(first_row().alias("keep_row")), "digest")
     return digests.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        ROW, "doc_id", "keep_id", "group_size", (F.col(ROW) == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Keep one document of each group of equal texts, the one with the smallest doc_id, with all its columns."""
-    kept = exact_duplicates(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = number_rows(spark, docs)
+    return rows.join(_mark(spark, rows).where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

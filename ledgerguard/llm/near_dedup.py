@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.components import connected_components
+from ledgerguard.llm.exact_dedup import ROW, first_row, number_rows
 from ledgerguard.llm.words import SPACED, Words, blocks, bound_batches, find_words, mix, phrase_names, read_texts
 from ledgerguard.session import cut_lineage
 
@@ -291,9 +292,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id, with all its columns."""
-    kept = near_duplicates(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Ids may be null or repeat; a row without id stays only if no other of its group has one.
+    """
+    rows = number_rows(spark, docs)
+    groups = near_duplicates(spark, rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first_row().alias(ROW)).select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

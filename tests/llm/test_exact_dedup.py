@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from ledgerguard.llm.exact_dedup import exact_duplicates, perfect_hash, slots
+from ledgerguard.llm.exact_dedup import exact_duplicates, perfect_hash, remove_exact_duplicates, slots
+from ledgerguard.llm.near_dedup import remove_near_duplicates
 
 
 def test_perfect_hash_is_minimal_and_rejects_strangers():
@@ -32,5 +33,15 @@ def test_smallest_id_of_equal_texts_stays(spark, documents):
         assert r.text_sha256 == hashlib.sha256(t.encode()).hexdigest()
 
 
+def test_null_and_repeated_ids(spark):
+    rows = [(None, "only here"), (None, "shared"), (7, "shared"), (3, "twice"), (3, "twice"), (9, "one"), (9, "other"), (None, "pair"), (None, "pair")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted([("None", "only here"), ("7", "shared"), ("3", "twice"), ("9", "one"), ("9", "other"), ("None", "pair")])
+    found = exact_duplicates(spark, docs)
+    assert found.count() == len(rows) and found.where("kept").count() == len(expected)
+    for remove in (remove_exact_duplicates, remove_near_duplicates):
+        assert sorted((str(r.doc_id), r.text) for r in remove(spark, docs).collect()) == expected
+
+
 def test_empty_table(spark, documents):
     assert exact_duplicates(spark, documents([])).count() == 0
