@@ -47,6 +47,21 @@ TRAIN_COLUMNS = ("model_version", "train_rows", "test_rows", "cut_time") + METRI
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
+def ledger_source(spark: SparkSession, tables_dir: str) -> str:
+    """Names the ledger and its present state, so that a model is never used for a ledger that has changed since."""
+    return f"{tables_dir}@{table_state(spark, tables_dir, 'payments')}"
+
+
+def newest_version(spark: SparkSession, tables_dir: str, kind: str, role: str | None = None) -> str | None:
+    """The newest model of a kind (and role) registered for the ledger as it is now."""
+    known = registry(spark, artifact_dir(spark)).filter(
+        (F.col("model_kind") == kind) & (F.col("source") == ledger_source(spark, tables_dir)))
+    if role:
+        known = known.filter(F.col("role") == role)
+    row = known.orderBy(F.col("registered_at").desc()).select("model_version").first()
+    return row and row["model_version"]
+
+
 def new_version(kind: str = "gbt") -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     return f"{kind}-{stamp}-{uuid.uuid4().hex[:6]}"
@@ -124,22 +139,15 @@ def _summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def train_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training run on the ledger, registered as production; one summary row."""
-    _, summary = train_and_register(spark, written_features(spark, tables_dir), tables_dir, "production")
+    _, summary = train_and_register(spark, written_features(spark, tables_dir), ledger_source(spark, tables_dir), "production")
     return _summary_frame(spark, [summary])
 
 
 def production_scorer(spark: SparkSession, tables_dir: str) -> TreeScorer:
     """The newest production tree model trained on this ledger; trained now if there is none."""
-    reg = registry(spark, artifact_dir(spark))
-    row = (
-        reg.filter((F.col("role") == "production") & (F.col("model_kind") == "trees") & (F.col("source") == tables_dir))
-        .orderBy(F.col("registered_at").desc())
-        .select("model_version")
-        .first()
-    )
-    if row is not None:
-        return TreeScorer.load(spark, model_path(spark, row["model_version"]))
-    scorer, _ = train_and_register(spark, written_features(spark, tables_dir), tables_dir, "production")
+    if version := newest_version(spark, tables_dir, "trees", "production"):
+        return TreeScorer.load(spark, model_path(spark, version))
+    scorer, _ = train_and_register(spark, written_features(spark, tables_dir), ledger_source(spark, tables_dir), "production")
     return scorer
 
 
@@ -233,17 +241,10 @@ def shadow_scores(features: DataFrame, production: TreeScorer, shadow: TreeScore
 
 def shadow_scorer(spark: SparkSession, tables_dir: str, production: TreeScorer) -> TreeScorer:
     """The newest shadow tree model of the ledger; one is trained with fewer trees if none exists."""
-    reg = registry(spark, artifact_dir(spark))
-    row = (
-        reg.filter((F.col("role") == "shadow") & (F.col("model_kind") == "trees") & (F.col("source") == tables_dir))
-        .orderBy(F.col("registered_at").desc())
-        .select("model_version")
-        .first()
-    )
-    if row is not None:
-        return TreeScorer.load(spark, model_path(spark, row["model_version"]))
+    if version := newest_version(spark, tables_dir, "trees", "shadow"):
+        return TreeScorer.load(spark, model_path(spark, version))
     scorer, _ = train_and_register(
-        spark, written_features(spark, tables_dir), tables_dir, "shadow", trees=max(1, D.GBT_TREES // 2)
+        spark, written_features(spark, tables_dir), ledger_source(spark, tables_dir), "shadow", trees=max(1, D.GBT_TREES // 2)
     )
     return scorer
 
@@ -293,7 +294,7 @@ def label_delay_backtest_job(spark: SparkSession, tables_dir: str, seed: int = 0
     rows = []
     for side, data in (("all_labels", features), ("known_labels", known)):
         used = data.count()
-        _, summary = train_and_register(spark, data, tables_dir, "backtest")
+        _, summary = train_and_register(spark, data, ledger_source(spark, tables_dir), "backtest")
         rows.append((side, used, total - used, summary["train_rows"], summary["test_rows"],
                      *[summary[c] for c in METRIC_COLUMNS]))
     schema = (
@@ -335,12 +336,12 @@ def check_drift_job(
     version = roc = accepted = None
     if alerts:
         version = new_version()
-        _, summary = train_and_register(spark, features, tables_dir, "candidate", version=version)
+        _, summary = train_and_register(spark, features, ledger_source(spark, tables_dir), "candidate", version=version)
         roc = summary["roc_auc"]
         accepted = roc is not None and (prod["roc_auc"] - roc) <= max_loss
         if accepted:
             register(spark, artifact_dir(spark), version, "trees", "shadow", summary["train_rows"],
-                     {c: summary[c] for c in METRIC_COLUMNS}, tables_dir)
+                     {c: summary[c] for c in METRIC_COLUMNS}, ledger_source(spark, tables_dir))
     schema = (
         "alert_columns array<string>, retrained boolean, candidate_version string, candidate_roc_auc double, "
         "production_roc_auc double, accepted boolean"
@@ -369,7 +370,7 @@ def train_sequence(
 
 
 def sequence_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, s = train_sequence(spark, written_features(spark, tables_dir), tables_dir)
+    _, s = train_sequence(spark, written_features(spark, tables_dir), ledger_source(spark, tables_dir))
     schema = (
         "model_version string, train_rows long, test_rows long, roc_auc double, pr_auc double, "
         "precision_at_recall_50 double, precision_at_recall_80 double"
@@ -380,16 +381,9 @@ def sequence_train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_scorer(spark: SparkSession, tables_dir: str) -> SequenceScorer:
     """The newest sequence model trained on this ledger; trained now if there is none."""
-    reg = registry(spark, artifact_dir(spark))
-    row = (
-        reg.filter((F.col("model_kind") == "sequence") & (F.col("source") == tables_dir))
-        .orderBy(F.col("registered_at").desc())
-        .select("model_version")
-        .first()
-    )
-    if row is not None:
-        return SequenceScorer.load(spark, model_path(spark, row["model_version"]))
-    scorer, _ = train_sequence(spark, written_features(spark, tables_dir), tables_dir)
+    if version := newest_version(spark, tables_dir, "sequence"):
+        return SequenceScorer.load(spark, model_path(spark, version))
+    scorer, _ = train_sequence(spark, written_features(spark, tables_dir), ledger_source(spark, tables_dir))
     return scorer
 
 

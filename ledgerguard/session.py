@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 _SHIPPED: set[str] = set()
+_TEMPORARY: ContextVar[tuple[list[str], ...]] = ContextVar("temporary", default=())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -95,18 +99,37 @@ def artifact_dir(spark: SparkSession) -> str:
     return spark.conf.get("ledgerguard.artifacts", None) or f"{shared_dir(spark)}/artifacts"
 
 
-def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def cut_lineage(df: DataFrame, spark: SparkSession, name: str, outlives: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     Used where a table feeds several jobs (or several passes of one job): the
     later passes read the written files instead of recomputing the plan, and a
-    lost executor only costs the files it had not yet written.
+    lost executor only costs the files it had not yet written.  Inside
+    ``temporary_tables`` the files go when the block ends; ``outlives`` marks
+    the block's result, which stays until the surrounding block ends, if any.
     """
     path = run_dir(spark, name)
+    blocks = _TEMPORARY.get()[: -1 if outlives else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``cut_lineage`` writes inside the block when it ends."""
+    written: list[str] = []
+    token = _TEMPORARY.set((*_TEMPORARY.get(), written))
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 

@@ -28,6 +28,8 @@ FEED_SCHEMA = "offset_id long, topic_partition int, ingest_time timestamp, messa
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 # Text of a decimal number, as accepted for amounts and Unix seconds.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# Unix seconds that a timestamp can hold, in microseconds of 64 bits.
+MOST_SECONDS = 9.2e12
 # How the text parse renders special numeric values given as JSON strings.
 _SPECIAL_TEXT = ("NaN", "Infinity", "-Infinity", "+Infinity", "INF", "-INF", "+INF")
 
@@ -169,7 +171,8 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     for name, c in decode_columns(F.col(payload)).items():
         out = out.withColumn(name, c)
     whole = (F.size("_obj") == 2) & (F.try_element_at("_obj", F.lit(2)) == END_OF_MESSAGE)
-    is_obj = F.coalesce(whole & F.try_element_at("_obj", F.lit(1)).startswith("{"), F.lit(False))
+    # An object sent as a JSON string parses to the same text, so the payload itself must open with the brace.
+    is_obj = F.coalesce(whole & F.col(payload).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     ts_text = F.col("_s.timestamp")
     iso_ok = _is_string("timestamp") & ts_text.rlike(ISO_DATETIME)
     iso_time = F.when(iso_ok, F.expr("try_cast(_s.timestamp AS TIMESTAMP)"))
@@ -185,7 +188,7 @@ def with_decoded(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     out = out.withColumn("_secs", seconds)
     secs = F.col("_secs")
-    seconds_ok = secs.isNotNull() & ~F.isnan(secs) & (F.abs(secs) < F.lit(2.5e11))
+    seconds_ok = secs.isNotNull() & ~F.isnan(secs) & (F.abs(secs) < F.lit(MOST_SECONDS))
     out = out.withColumn(
         "_time",
         F.when(F.col("_iso").isNotNull(), F.col("_iso")).when(

@@ -40,9 +40,12 @@ TRANSACTION_COLUMNS = (
     "is_fraud",
 )
 
+LINES_PER_FILE = 2_000_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
+    "multiLine": "true",  # names may hold line breaks
     "columnPruning": "false",  # else only the names of the columns in use are checked
     "mode": "FAILFAST",
     "nanValue": "NaN",
@@ -56,13 +59,17 @@ _CSV_OPTIONS = {
 
 
 def write_ledger_csv(payments: DataFrame, path: str) -> None:
-    """Write ledger lines in ``row_id`` order as CSV files with headers, one per range, whose names follow that order."""
+    """Write ledger lines in ``row_id`` order as CSV files with headers, whose names follow that order.
+
+    A file is read by one task, as quoted names may hold line breaks, so its lines are bounded.
+    """
     cols = [f.name for f in LEDGER_SCHEMA.fields]
     (
         payments.orderBy("row_id")
         .select(*cols)
         .write.options(**_CSV_OPTIONS)
         .option("quoteAll", "false")
+        .option("maxRecordsPerFile", LINES_PER_FILE)
         .csv(path)
     )
 
@@ -71,10 +78,9 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger CSV with its declared schema; a mismatching header fails the read.
 
     Adds ``line_no``, the 0-based position of each data line across the files
-    in name order, exact whatever the split size: rows are numbered inside
-    each file split by their order in it, and splits are offset by the line
-    counts of the splits before them (a table with one row per split, joined
-    back by Spark's size-checked join choice).
+    in name order: rows are numbered inside each file by their order in it,
+    and files are offset by the line counts of the files before them (a table
+    with one row per file, joined back by Spark's size-checked join choice).
     """
     raw = (
         spark.read.options(**_CSV_OPTIONS)

@@ -1,7 +1,26 @@
-"""Order-free comparison of a Spark result with a DuckDB result."""
+"""Where the test tables lie, and order-free comparison of a Spark result with a DuckDB result."""
 
 import datetime
 import math
+import os
+
+import duckdb
+
+TABLES = ["payments", "payment_events", "label_feed", "score_log", "model_runs", "drift_baselines", "drift_checks"]
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v, digits):

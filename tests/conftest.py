@@ -1,16 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from compare import data_dir
 from pyspark.sql import SparkSession
 
-TABLES = ["payments", "payment_events", "label_feed", "score_log", "model_runs", "drift_baselines", "drift_checks"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,13 +32,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def tiny():
     return data_dir("sf0.001")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

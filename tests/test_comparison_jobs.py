@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir, duck
+from compare import data_dir, duck
 from ledgerguard.plans import evaluation_sql, training
 
 

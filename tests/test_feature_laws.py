@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from ledgerguard.plans.features import build_feature_table, feature_columns
 from ledgerguard.plans.transactions import load_transactions
 

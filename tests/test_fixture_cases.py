@@ -110,7 +110,7 @@ def test_split_keeps_ties_on_the_test_side(spark):
     hours = [0, 1, 1, 1, 2]
     df = spark.createDataFrame([(i, T0 + dt.timedelta(hours=h)) for i, h in enumerate(hours)], "id long, timestamp timestamp")
     cut, n = split_cut(df, 0.4)
-    assert cut == T0 + dt.timedelta(hours=1) and n == 5
+    assert cut.replace(tzinfo=None) == T0 + dt.timedelta(hours=1) and n == 5
     sides = [r["split"] for r in time_split(df, 0.4).orderBy("id").collect()]
     assert sides == ["train", "test", "test", "test", "test"]
     ten = spark.createDataFrame([(i, T0 + dt.timedelta(hours=i)) for i in range(10)], "id long, timestamp timestamp")

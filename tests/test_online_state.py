@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 from ledgerguard.sources.events import FEED_SCHEMA
 from ledgerguard.streaming.online import arrival_counts, online_features, online_roles, pair_roles, previous_steps
 from ledgerguard.plans.streams import run_to_sink
@@ -139,7 +139,7 @@ def test_online_velocity_fixture(spark, tmp_path):
 
 
 def test_stream_velocity_matches_sql_on_small_feed(spark):
-    from conftest import duck
+    from compare import duck
     from ledgerguard.plans import streams, streams_sql
 
     tables = data_dir("sf0.001")

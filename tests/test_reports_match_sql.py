@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from compare import assert_same
-from conftest import data_dir, duck
+from compare import data_dir, duck
 
 REPORTS = {
     "transactions": [

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from compare import data_dir, duck
 from ledgerguard.functions.rules import cost_decision
 from ledgerguard.plans import streams, streams_sql, training
 

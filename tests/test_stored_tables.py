@@ -52,6 +52,15 @@ def test_ledger_is_written_in_ranges_that_keep_its_order(spark, tmp_path):
     assert back.count() == 5000 and back.where("line_no <> step").count() == 0
 
 
+def test_names_with_line_breaks_and_quotes_survive_the_ledger_file(spark, tmp_path):
+    names = ["C1\nC2", 'C"3"', "C4\r\nC5", " C,6 ", None]
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields if f.name != "nameOrig"]
+    lines = spark.createDataFrame(list(enumerate(names)), "row_id long, nameOrig string").select("*", *columns)
+    write_ledger_csv(lines, str(tmp_path / "ledger"))
+    back = read_ledger_csv(spark, str(tmp_path / "ledger")).orderBy("line_no").collect()
+    assert [r.nameOrig for r in back] == names and [r.line_no for r in back] == list(range(5))
+
+
 def transactions(spark):
     at = dt.datetime(2024, 2, 29, 23, 0, 0, 250_000)
     rows = [(7, "C \"7\"", "M1", at, 12.5, "PAYMENT"), (8, None, "M2", at, float("nan"), "TRANSFER"), (6, "C6", "M1", at, None, "CASH_OUT")]

@@ -1,5 +1,6 @@
 """Jobs give the same results for a table in one file and in a folder of part files, in any time zone, and after a change."""
 
+import json
 import os
 import shutil
 import subprocess
@@ -29,7 +30,7 @@ def test_feed_and_log_in_part_files(spark, tiny):
 def test_text_around_an_object_is_broken(spark):
     # Made-up messages.
     whole = '{"transaction_id":"1","account_id":"a","recipient_id":"b","amount":1.5,"timestamp":"2024-01-01T00:00:00","transaction_type":"DEBIT"}'
-    broken = [whole + " x", whole + whole, whole + "," + whole, whole.replace('"', "'"), "[" + whole + "]", "3", "", whole + "] x", None]
+    broken = [whole + " x", whole + whole, whole + "," + whole, whole.replace('"', "'"), "[" + whole + "]", json.dumps(whole), "3", "", whole + "] x", None]
     found = with_decoded(spark.createDataFrame([(i, p) for i, p in enumerate([whole, f" {whole}\n", *broken])], "i int, payload string"))
     assert [r.reason for r in found.orderBy("i").collect()] == [None, None] + ["malformed_json"] * len(broken)
 
