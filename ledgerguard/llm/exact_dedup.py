@@ -161,8 +161,20 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, history_share: float
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Write ``docs`` with a key of their own in column ``ROW``, as ids may be null or repeat."""
-    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "rows")
+    """Give each row a key of its own in column ``ROW``: its doc_id, or a new number where that is null or repeats.
+
+    Only rows with new numbers are written, so that they keep them; ``docs`` is read several times.
+    """
+    docs = docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    repeated = cut_lineage(docs.groupBy(ROW).agg(F.count("*").alias("n")).where(f"n > 1 or {ROW} is null").select(ROW), spark, "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    highest = docs.agg(F.max(ROW)).first()[0] or 0
+    if highest > 1 << 62:  # no room above: all rows get new numbers
+        return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "rows")
+    others = docs.where(f"{ROW} is null").unionByName(docs.join(repeated, ROW, "left_semi"))
+    others = cut_lineage(others.withColumn(ROW, F.monotonically_increasing_id() + F.lit(max(highest, 0) + 1)), spark, "rows")
+    return docs.where(f"{ROW} is not null").join(repeated, ROW, "left_anti").unionByName(others)
 
 
 def first_row():

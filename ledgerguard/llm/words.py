@@ -141,6 +141,19 @@ def find_words(block: Block, in_word: np.ndarray, lower: bool) -> Words:
     return Words(starts, ends, names, first)
 
 
+def byte_totals(block: Block, seed: int) -> np.ndarray:
+    """Running sums that ``range_names`` takes; names of different seeds are independent."""
+    n = len(block.data)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(np.arange(256 * seed + 1, 256 * seed + 257, dtype=np.uint64) * _BASE)[block.data] * _powers(n)[0][:n], out=total[1:])
+    return total
+
+
+def range_names(totals: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Name byte ranges of a block by their bytes alone, in constant time for each."""
+    return mix((totals[end] - totals[start]) * _powers(len(totals))[1][start])
+
+
 def phrase_names(names: np.ndarray, length: int) -> np.ndarray:
     """Name every run of ``length`` consecutive words of a sequence (also across texts; callers drop those)."""
     n = len(names) - length + 1
