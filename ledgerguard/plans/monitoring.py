@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ledgerguard import defaults as D
 from ledgerguard.operators import labels as L
 from ledgerguard.operators import monitoring as M
 from ledgerguard.plans.transactions import load_transactions
-from ledgerguard.session import read_table, run_dir
+from ledgerguard.session import artifact_dir, read_table, table_state
 from ledgerguard.sources.artifacts import append_audit_batch, read_audit
 
 
@@ -70,11 +70,15 @@ def shadow_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the audit log to a date-partitioned table and read it back."""
+    """Append the audit log to its lasting date-partitioned table and read the batch back.
+
+    The batch is named after the state of the log, so storing the same log again replaces its own rows.
+    """
     log = read_table(spark, tables_dir, "score_log")
-    path = run_dir(spark, "audit_log")
-    append_audit_batch(log, path, uuid.uuid4().hex)
-    back = read_audit(spark, path)
+    name = lambda text: hashlib.md5(text.encode()).hexdigest()
+    path, batch = f"{artifact_dir(spark)}/audit_log/{name(tables_dir)}", "log-" + name(table_state(spark, tables_dir, "score_log"))
+    append_audit_batch(log, path, batch)
+    back = read_audit(spark, path).where(F.col("batch_id") == batch)
     return back.select(
         "transaction_id", "model_version", "fraud_probability", "decision", "threshold_used", "latency_ms",
         "scored_at", "event_date",

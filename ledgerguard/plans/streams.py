@@ -8,17 +8,23 @@ committed micro-batch, with its state, so nothing is lost or repeated.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard import defaults as D
 from ledgerguard.functions import rules
+from ledgerguard.operators.labels import attach_labels, labels_as_of
 from ledgerguard.operators.monitoring import decision_rates
+from ledgerguard.operators.online_store import online_store
 from ledgerguard.operators.sequence import sequence_columns
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
-from ledgerguard.session import cut_lineage, prepare, run_dir, stream_path, table_path, table_state
+from ledgerguard.plans.transactions import load_transactions
+from ledgerguard.session import cut_lineage, prepare, read_table, run_dir, stream_path, table_path, table_state
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
+from ledgerguard.streaming.bounded import LATENESS_MINUTES, bounded_roles, pair_counts
 from ledgerguard.streaming.online import online_roles, pair_roles
 
 _ONLINE: dict[tuple[str, str, str], str] = {}
@@ -85,6 +91,45 @@ def stream_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_velocity_bounded_job(spark: SparkSession, tables_dir: str, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
+    """Online counts whose history is forgotten after the window plus an allowed lateness, with late events flagged."""
+    roles = bounded_roles(valid_event_stream(spark, tables_dir), lateness_minutes)
+    return pair_counts(spark.read.parquet(run_to_sink(roles, run_dir(spark, "bounded_velocity"))))
+
+
+def online_store_job(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 2, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Write what an online scorer that starts at ``as_of`` has to know of every account, and read it back.
+
+    The scorer takes the table as the ``history`` of ``online_roles``.
+    """
+    store = cut_lineage(online_store(load_transactions(spark, tables_dir), as_of), spark, "online_store")
+    return store.select("entity_id", "sender_txn_count_recent", "recipient_txn_count_recent", "recent_steps")
+
+
+def training_snapshots(online: DataFrame, labels: DataFrame, as_of=None, longest_delay_days: int = D.LABEL_DELAY_MAX_DAYS) -> DataFrame:
+    """The features each transaction had when it first arrived, with the label known at ``as_of``.
+
+    ``online`` holds events with their online counts.  Repeated deliveries count for later events but
+    add no rows.  Transactions younger than the longest label delay are left out: of those mostly
+    frauds are known.  ``as_of`` defaults to the newest event time.
+    """
+    if as_of is None:
+        as_of = online.agg(F.max("timestamp")).first()[0]
+    first = F.min_by(F.struct("offset_id", "timestamp", "amount", "transaction_type", "sender_txn_count_recent", "recipient_txn_count_recent"), "offset_id")
+    snapshots = online.groupBy("transaction_id").agg(first.alias("e")).select("transaction_id", "e.*")
+    mature = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(longest_delay_days)} DAYS")
+    labelled = attach_labels(snapshots.where(F.col("timestamp") <= mature), labels_as_of(labels, as_of), "left")
+    return labelled.select(
+        "transaction_id", "offset_id", F.col("timestamp").alias("event_time"), "amount", rules.high_amount("amount").alias("is_high_amount"),
+        "sender_txn_count_recent", "recipient_txn_count_recent", rules.is_transfer("transaction_type").alias("is_transfer"),
+        rules.is_cash_out("transaction_type").alias("is_cash_out"), F.coalesce("is_fraud", F.lit(False)).alias("is_fraud"),
+        F.col("is_fraud").isNotNull().alias("confirmed"))
+
+
+def training_snapshots_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return training_snapshots(online_table(spark, tables_dir), read_table(spark, tables_dir, "label_feed"), as_of)
+
+
 def stream_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return online_table(spark, tables_dir).select("offset_id", *sequence_columns())
 
@@ -165,7 +210,7 @@ def score_online_batch(batch: DataFrame, scorer, false_positive_cost: float = D.
     from ledgerguard.plans.training import score_features
 
     keep = ("offset_id", "transaction_id", "amount", "timestamp", "ingest_time", "transaction_type",
-            "sender_txn_count_recent", "recipient_txn_count_recent")
+            "sender_txn_count_recent", "recipient_txn_count_recent", "is_high_amount", "is_transfer", "is_cash_out")
     flagged = batch.withColumn("is_high_amount", rules.high_amount("amount")).withColumn(
         "is_transfer", rules.is_transfer("transaction_type")
     ).withColumn("is_cash_out", rules.is_cash_out("transaction_type"))
@@ -195,7 +240,8 @@ def run_stream_scoring(feed: DataFrame, scorer, base: str) -> str:
             "top_contributing_features",
             ((F.unix_micros(F.current_timestamp()) - F.unix_micros("ingest_time")) / F.lit(1000.0)).alias("latency_ms"),
             F.current_timestamp().alias("scored_at"),
-            "amount", "transaction_type", "sender_txn_count_recent", "recipient_txn_count_recent", "ingest_time",
+            "amount", "transaction_type", "sender_txn_count_recent", "recipient_txn_count_recent",
+            "is_high_amount", "is_transfer", "is_cash_out", "ingest_time",
         )
         append_audit_batch(records, audit, f"{batch_id:012d}", event_time="ingest_time")
 

@@ -90,3 +90,38 @@ WITH w AS (
 )
 SELECT window_start, decision, count(*) AS n, count(*) / 300.0 AS rate_per_s
 FROM w GROUP BY window_start, decision"""
+
+STREAM_VELOCITY_BOUNDED_SQL = f"""WITH {VALID_CTE},
+arrived AS (SELECT v.*, f.ingest_time FROM valid v JOIN payment_events f USING (offset_id))
+SELECT offset_id, transaction_id, ts < ingest_time - INTERVAL 1 DAY AS is_late,
+       (SELECT count(*) FROM arrived b WHERE b.account_id = a.account_id AND (b.ingest_time, b.offset_id) < (a.ingest_time, a.offset_id)
+          AND b.ts >= greatest(a.ts, a.ingest_time - INTERVAL 1 DAY) - INTERVAL 7 DAY AND b.ts < a.ts) AS sender_txn_count_recent,
+       (SELECT count(*) FROM arrived b WHERE b.recipient_id = a.recipient_id AND (b.ingest_time, b.offset_id) < (a.ingest_time, a.offset_id)
+          AND b.ts >= greatest(a.ts, a.ingest_time - INTERVAL 1 DAY) - INTERVAL 1 DAY AND b.ts < a.ts) AS recipient_txn_count_recent
+FROM arrived a"""
+
+ONLINE_STORE_SQL = """WITH tx AS (
+  SELECT row_id, nameOrig AS sender, nameDest AS recipient, TIMESTAMP '2024-01-01' + step * INTERVAL 1 HOUR AS ts,
+         [CASE WHEN amount > -1 AND NOT isnan(amount) THEN ln(1 + amount) END,
+          CAST(coalesce(amount >= 350000 AND NOT isnan(amount), false) AS DOUBLE),
+          CAST(type IS NOT DISTINCT FROM 'TRANSFER' AS DOUBLE), CAST(type IS NOT DISTINCT FROM 'CASH_OUT' AS DOUBLE)] AS vec
+  FROM payments WHERE step < 744),
+ids AS (SELECT sender AS id FROM tx UNION SELECT recipient FROM tx),
+sent AS (SELECT sender AS id, count(*) FILTER (ts >= TIMESTAMP '2024-02-01' - INTERVAL 7 DAY) AS n FROM tx GROUP BY sender),
+received AS (SELECT recipient AS id, count(*) FILTER (ts >= TIMESTAMP '2024-02-01' - INTERVAL 1 DAY) AS n FROM tx GROUP BY recipient),
+last AS (SELECT * FROM tx QUALIFY row_number() OVER (PARTITION BY sender ORDER BY ts DESC, row_id DESC) <= 5),
+steps AS (SELECT sender AS id, flatten(list(vec ORDER BY ts, row_id)) AS s FROM last GROUP BY sender)
+SELECT ids.id AS entity_id, coalesce(sent.n, 0) AS sender_txn_count_recent, coalesce(received.n, 0) AS recipient_txn_count_recent,
+       list_concat(list_transform(range(20 - coalesce(len(s), 0)), lambda x: 0.0::DOUBLE), coalesce(s, [])) AS recent_steps
+FROM ids LEFT JOIN sent USING (id) LEFT JOIN received USING (id) LEFT JOIN steps USING (id) WHERE ids.id IS NOT NULL"""
+
+TRAINING_SNAPSHOTS_SQL = f"""WITH {VALID_CTE},{_ONLINE_COUNTS},
+first AS (SELECT v.*, o.* EXCLUDE (offset_id, transaction_id) FROM valid v JOIN online o USING (offset_id)
+  QUALIFY row_number() OVER (PARTITION BY v.transaction_id ORDER BY v.offset_id) = 1),
+known AS (SELECT * FROM label_feed WHERE is_fraud IS NOT NULL AND label_available_at <= (SELECT max(ts) FROM valid)
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY label_available_at DESC, is_fraud DESC) = 1)
+SELECT f.transaction_id, offset_id, ts AS event_time, amount, coalesce(amount >= 350000 AND NOT isnan(amount), false) AS is_high_amount,
+       sender_txn_count_recent, recipient_txn_count_recent, transaction_type IS NOT DISTINCT FROM 'TRANSFER' AS is_transfer,
+       transaction_type IS NOT DISTINCT FROM 'CASH_OUT' AS is_cash_out, coalesce(k.is_fraud, false) AS is_fraud, k.is_fraud IS NOT NULL AS confirmed
+FROM first f LEFT JOIN known k ON CAST(k.transaction_id AS VARCHAR) = f.transaction_id
+WHERE ts <= (SELECT max(ts) FROM valid) - INTERVAL 14 DAY"""

@@ -21,6 +21,7 @@ from ledgerguard.session import stream_path, table_path
 
 TEXT_FIELDS = ("transaction_id", "account_id", "recipient_id", "transaction_type")
 EVENT_FIELDS = ("transaction_id", "account_id", "recipient_id", "amount", "timestamp", "transaction_type")
+MOST_PARTITIONS = 1 << 16
 FEED_SCHEMA = "offset_id long, topic_partition int, ingest_time timestamp, message_key string, payload string"
 
 # ISO 8601 date-time: date, 'T' or space, hours and minutes, optional seconds
@@ -241,6 +242,21 @@ def read_feed(spark: SparkSession, folder: str, name: str = "payment_events", st
     return feed if stream else spread(feed)
 
 
+def read_broker(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """The feed as a stream from a Kafka topic (needs the connector on the classpath), in the feed table's columns.
+
+    ``offset_id`` joins offset and partition, so it is unique and rises with each partition's messages.
+    """
+    messages = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return messages.option("startingOffsets", "earliest").load().select(
+        (F.col("offset") * MOST_PARTITIONS + F.col("partition")).alias("offset_id"),
+        F.col("partition").alias("topic_partition"),
+        F.col("timestamp").alias("ingest_time"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table read in fewer splits than the cluster has cores over all of them.
 

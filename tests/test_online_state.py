@@ -144,3 +144,49 @@ def test_stream_velocity_matches_sql_on_small_feed(spark):
 
     tables = data_dir("sf0.001")
     assert_same(streams.stream_velocity_job(spark, tables), duck(tables), streams_sql.STREAM_VELOCITY_SQL)
+
+
+def test_bounded_counts_survive_micro_batches_and_forget_idle_accounts(spark):
+    from compare import duck
+    from ledgerguard.plans import streams_sql
+    from ledgerguard.streaming.bounded import bounded_roles, pair_counts
+
+    tables, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="bounded-")
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    for k, (src, dst) in enumerate(_chunked_feed(spark, tables, feed_dir, 5)):
+        shutil.copy(src, dst)
+        os.utime(dst, (1_000_000 + k, 1_000_000 + k))
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+    query = (
+        bounded_roles(E.valid_events(stream)).writeStream.format("parquet").option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert_same(pair_counts(spark.read.parquet(f"{work}/out")), duck(tables), streams_sql.STREAM_VELOCITY_BOUNDED_SQL)
+    kept = [p.stateOperators[0].numRowsTotal for p in query.recentProgress]
+    entities = E.valid_events(E.read_feed(spark, tables)).selectExpr("explode(array('s' || account_id, 'r' || recipient_id)) AS e").distinct().count()
+    assert kept[-1] < max(kept) and max(kept) < entities
+
+
+def test_a_scorer_started_from_the_store_continues_the_history(spark, tiny):
+    import datetime as dt
+
+    from ledgerguard.operators.online_store import online_store
+    from ledgerguard.operators.sequence import sequence_columns
+    from ledgerguard.plans.features import build_feature_table
+    from ledgerguard.plans.transactions import load_transactions
+
+    as_of = dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)
+    ledger = load_transactions(spark, tiny).where(F.col("amount") >= 0)
+    before = ledger.where(F.col("timestamp") < F.lit(as_of))
+    # One made-up transaction at that time for each sender and recipient known by then, and one of strangers.
+    pairs = before.select("account_id", "recipient_id").dropna().dropDuplicates(["account_id"]).dropDuplicates(["recipient_id"])
+    pairs = pairs.unionByName(spark.createDataFrame([("new", "other")], "account_id string, recipient_id string")).collect()
+    fresh = spark.createDataFrame(
+        [((1 << 60) + i, r.account_id, r.recipient_id, as_of, 5.0, "PAYMENT", False) for i, r in enumerate(pairs)], before.schema)
+    events = fresh.select(F.col("transaction_id").alias("offset_id"), F.lit(as_of).alias("ingest_time"), "*")
+    columns = ["transaction_id", "sender_txn_count_recent", "recipient_txn_count_recent", *sequence_columns()]
+    online = online_features(events, history=online_store(before, as_of)).withColumn("transaction_id", F.col("transaction_id").cast("long"))
+    batch = build_feature_table(before.unionByName(fresh)).where(F.col("transaction_id") >= 1 << 60)
+    rounded = lambda df: sorted(tuple(round(v, 9) for v in r) for r in df.select(columns).collect())
+    assert rounded(online) == rounded(batch) and len(pairs) > 50

@@ -25,7 +25,8 @@ REPORTS = {
         "drift_baseline_roundtrip",
     ],
     "events": ["read_event_stream", "validate_events"],
-    "streams": ["stream_flags", "stream_velocity", "stream_sequence", "parity_audit", "stream_monitoring"],
+    "streams": ["stream_flags", "stream_velocity", "stream_sequence", "parity_audit", "stream_monitoring",
+                "stream_velocity_bounded", "online_store", "training_snapshots"],
     "training": ["evaluation_gate"],
 }
 
