@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.words import blocks, bound_batches, read_texts
+from ledgerguard.session import cut_lineage
 
 THRESHOLD = 0.3
 MAX_SAMPLES = 20_000
@@ -292,7 +293,9 @@ def labelled_samples(docs: DataFrame, labels: DataFrame, max_samples: int = MAX_
     """Up to ``max_samples`` documents with a label for learning, in an order that hashing their ids gives."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_samples)
-    return docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic")
+    # At most max_samples ids go to the texts; the samples are written, as learning reads them several times.
+    samples = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return cut_lineage(samples, docs.sparkSession, "toxicity-samples")
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
