@@ -9,7 +9,7 @@ themselves.
 
 Copies are counted before anything is shuffled by digest, so a text that makes
 up a third of the corpus is one row per task.  Buckets are split evenly because
-digests are; their number follows the history's size.
+digests are; their number follows the larger of history and new texts.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.words import mix, read_texts
-from ledgerguard.session import cut_lineage
+from ledgerguard.session import cut_lineage, temporary_tables
 
 DIGESTS_PER_BUCKET = 50_000
 ROOM = 2
@@ -123,9 +123,12 @@ def _bucket(count: int):
     return F.pmod(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), F.lit(count)).cast("int")
 
 
-def build_index(spark: SparkSession, groups: DataFrame) -> tuple[DataFrame, int]:
-    """Write the history's perfect-hash table.  Returns it with its number of buckets, which lookups need."""
-    buckets = max(1, -(-groups.count() // DIGESTS_PER_BUCKET))
+def build_index(spark: SparkSession, groups: DataFrame, lookups: int = 0) -> tuple[DataFrame, int]:
+    """Write the history's perfect-hash table.  Returns it with its number of buckets, which lookups need.
+
+    ``lookups`` digests are expected, so that they too spread over enough buckets.
+    """
+    buckets = max(1, -(-max(groups.count(), lookups) // DIGESTS_PER_BUCKET))
     index = groups.withColumn("bucket", _bucket(buckets)).groupBy("bucket").applyInArrow(_build, _INDEX)
     return cut_lineage(index, spark, "digest-index"), buckets
 
@@ -150,7 +153,7 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, history_share: float
     """Find the row that stays for every document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  The
-    documents with the lowest ids (``history_share`` of the id range) are the
+    documents with the lowest ids (``history_share`` of them, about) are the
     history and the rest is matched against it, so the smallest id of equal
     texts stays.  Returns one row per document: doc_id, keep_id, group_size,
     kept, text_sha256.  Null and empty texts are equal.  Of rows that repeat an id
@@ -186,12 +189,11 @@ def _mark(spark: SparkSession, docs: DataFrame, history_share: float = 0.5) -> D
     """``exact_duplicates`` of rows that have a key, with that key."""
     digests = docs.select(ROW, "doc_id", F.unhex(normalised_digest(F.col("text"))).alias("digest"))
     digests = cut_lineage(digests, spark, "digests")
-    low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
-    split = 0 if low is None else low + int((high - low) * history_share)
+    split = digests.agg(F.percentile_approx("doc_id", history_share)).first()[0] or 0
     history = cut_lineage(digest_groups(digests.where(F.col("doc_id") <= split)), spark, "digest-groups")
-    index, buckets = build_index(spark, history)
-    new = digest_groups(digests.where((F.col("doc_id") > split) | F.col("doc_id").isNull()))
-    matched = match_history(new, index, buckets)
+    new = digests.where((F.col("doc_id") > split) | F.col("doc_id").isNull())
+    index, buckets = build_index(spark, history, new.count())
+    matched = match_history(digest_groups(new), index, buckets)
     # Groups of the history grow by the new copies; a group is in either part once.
     groups = history.unionByName(matched).groupBy("digest").agg(
         F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
@@ -205,7 +207,9 @@ def _mark(spark: SparkSession, docs: DataFrame, history_share: float = 0.5) -> D
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Keep one document of each group of equal texts, the one with the smallest doc_id, with all its columns."""
     rows = number_rows(spark, docs)
-    return rows.join(_mark(spark, rows).where("kept").select(ROW), ROW, "left_semi").select(docs.columns)
+    with temporary_tables(spark):
+        dropped = cut_lineage(_mark(spark, rows).where("not kept").select(ROW), spark, "copies", outlives=True)
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerguard.llm.components import connected_components
 from ledgerguard.llm.exact_dedup import ROW, first_row, number_rows
 from ledgerguard.llm.words import SPACED, Words, blocks, bound_batches, find_words, mix, phrase_names, read_texts
-from ledgerguard.session import cut_lineage
+from ledgerguard.session import cut_lineage, temporary_tables
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75
@@ -268,27 +268,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: int = SIMI
     alone.  An empty table gives an empty result.
     """
     bound_batches(spark)
-    signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sign, _SIGNED), spark, "signatures")
-    sets = signed.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("node"))
-    sets = cut_lineage(sets, spark, "sets")
-    banded = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(banded.join(shared, "bucket"), spark, "buckets")
-
-    links, turn = _Links(spark, docs, signed, members, similarity), 0
-    before, pairs, enough = float("inf"), links.open_pairs(), OPEN_PAIRS * sets.count()
-    # Turns help as long as they close many pairs; what then stays open are pairs without a link.
-    while pairs and (turn == 0 or enough < pairs < before / 2):
-        links.merge(links.confirmed(links.stars(range(turn, turn + CENTRES))))
-        turn, before, pairs = turn + CENTRES, pairs, links.open_pairs()
-    links.merge(links.links_across())
-
-    known = sets.join(links.components, "node", "left").select("set_name", F.coalesce("component", "node").alias("component_id"))
-    return signed.join(known, "set_name", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
-    )
+    with temporary_tables(spark):
+        signed = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sign, _SIGNED), spark, "signatures")
+        sets = signed.where("n_shingles > 0").groupBy("set_name").agg(F.min("doc_id").alias("node"))
+        sets = cut_lineage(sets, spark, "sets")
+        banded = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
+            F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
+        shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+        members = cut_lineage(banded.join(shared, "bucket"), spark, "buckets")
+
+        links, turn = _Links(spark, docs, signed, members, similarity), 0
+        before, pairs, enough = float("inf"), links.open_pairs(), OPEN_PAIRS * sets.count()
+        # Turns help as long as they close many pairs; what then stays open are pairs without a link.
+        while pairs and (turn == 0 or enough < pairs < before / 2):
+            links.merge(links.confirmed(links.stars(range(turn, turn + CENTRES))))
+            turn, before, pairs = turn + CENTRES, pairs, links.open_pairs()
+        links.merge(links.links_across())
+
+        known = sets.join(links.components, "node", "left").select("set_name", F.coalesce("component", "node").alias("component_id"))
+        groups = signed.join(known, "set_name", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+            (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
+        )
+        return cut_lineage(groups, spark, "near-duplicates", outlives=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -299,7 +301,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = number_rows(spark, docs)
     groups = near_duplicates(spark, rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
     kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first_row().alias(ROW)).select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    dropped = cut_lineage(groups.select(ROW).join(kept, ROW, "left_anti"), spark, "near-copies")
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,20 @@ def test_affected_documents_go(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 3
     assert remove_contaminated(documents([]), benchmark).count() == 0
+
+
+def test_rows_go_by_their_text_and_not_by_their_id(spark):
+    item = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(1, item), (1, "x " + item), (None, "eleven")], "item_id long, text string")
+    docs = spark.createDataFrame([(None, item), (None, "fine"), (4, item), (4, "good"), (4, "Eleven!")], "doc_id long, text string")
+    assert sorted(r.text for r in remove_contaminated(docs, benchmark).collect()) == ["fine", "good"]
+    found = {(r.doc_id, r.n_words): (r.n_hit, r["items"]) for r in find_matches(docs, benchmark).where("n_hit > 0").collect()}
+    assert found == {(None, 10): (10, ["1"]), (4, 10): (10, ["1"]), (4, 1): (1, [])}
+
+
+def test_a_prompt_that_many_items_and_documents_share(spark, documents):
+    prompt = " ".join(f"p{i}" for i in range(15))
+    benchmark = spark.createDataFrame([(k, f"{prompt} q{k}") for k in range(2000)], "item_id long, text string")
+    texts = [f"t{i} {prompt} q{i} t{i} {prompt}" for i in range(300)]
+    rows = find_matches(documents(texts), benchmark).collect()
+    assert all((r.n_hit, len(r["items"]), r.longest_match) == (31, 2000, 16) for r in rows) and len(rows) == 300
