@@ -36,10 +36,11 @@ COVER = (0, 1, 7, 56, 67, 77, 85, 90, 107, 121, 171, 209, 234, 246, 262, 266, 28
 """A perfect difference set: every number below PERIOD is the difference of two of these, modulo PERIOD."""
 RANGES = 4
 """Ranges of suffixes in front of a sampled one."""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
-_PLACE = "name bigint, check bigint, known boolean, row bigint, start int, deal bigint"
-_RANGE = "name bigint, full bigint, check bigint, known boolean, row bigint, start int, deal bigint"
+_SAMPLE = "name bigint, copies int, row bigint, start int"
+_STRING = "name bigint, check bigint, copies int, row bigint, start int"
+_RANGE = "name bigint, full bigint, check bigint, copies int, row bigint, start int"
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
@@ -48,28 +49,24 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, block
 
 
-def _known(*names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows share all names with another row, and which of them need not meet rows of other blocks."""
+def _copies(names: list[np.ndarray]) -> np.ndarray:
+    """0 for a row that shares its names with no other, 1 for the first of several rows that do, 2 for the others."""
     order = np.lexsort(names[::-1])
     same = np.ones(max(len(order) - 1, 0), bool)
     for name in names:
         same &= name[order][1:] == name[order][:-1]
-    known, spare = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    spare[order[1:][same]] = True
-    known[order[1:][same]] = known[order[:-1][same]] = True
-    return known, spare
+    copies = np.zeros(len(order), np.int32)
+    copies[order[:-1][same]] = 1
+    copies[order[1:][same]] = 2
+    return copies
 
 
-def _rows(batch: pa.RecordBatch, block: Block, at: np.ndarray, names: dict[str, np.ndarray], key: tuple[str, ...]) -> pa.RecordBatch:
-    """One row for each string: its names, text and start there.  ``at`` may lie before the text, whose place ``names`` tells."""
-    text = names.pop("text")
-    known, spare = _known(*(names[k] for k in key))
+def _rows(batch: pa.RecordBatch, block: Block, text: np.ndarray, at: np.ndarray, **names: np.ndarray) -> pa.RecordBatch:
+    """One row for each string: its names, the text it is in and its start there (which may lie before the text)."""
     columns = {k: pa.array(v.view(np.int64)) for k, v in names.items()}
-    columns |= {"known": pa.array(known), "row": batch.column(ROW)[block.rows].take(pa.array(text)),
-                "start": pa.array((at - block.offsets[text]).astype(np.int32))}
-    # Spare rows are dealt out by place instead of name.
-    columns["deal"] = pa.array(np.where(spare, mix(names["name"] + at.astype(np.uint64) + np.uint64(1)), names["name"]).view(np.int64))
-    return pa.RecordBatch.from_pydict(columns)
+    return pa.RecordBatch.from_pydict(columns | {
+        "copies": pa.array(_copies(list(names.values()))), "row": batch.column(ROW)[block.rows].take(pa.array(text)),
+        "start": pa.array((at - block.offsets[text]).astype(np.int32))})
 
 
 def _samples(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -83,7 +80,7 @@ def _samples(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         place = np.arange(len(text)) - block.offsets[text]
         at = np.flatnonzero(sampled[place % PERIOD] & (place + least <= sizes[text]) & (sizes[text] >= length))
         name = range_names(byte_totals(block, 0), at, at + least)
-        yield _rows(batch, block, at, {"name": name, "check": np.zeros_like(name), "text": text[at]}, ("name",))
+        yield _rows(batch, block, text[at], at, name=name)
 
 
 def _ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -108,11 +105,8 @@ def _ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         whole = (first >= begin) & (last + length <= end)
         spans = [range_names(t, np.where(whole, first, begin), np.where(whole, last + length, begin)) for t in totals]
         rows = batch.column(ROW)[block.rows].take(pa.array(text)).to_numpy().view(np.uint64)
-        names = {
-            "name": range_names(totals[0], last, first + length),
-            "full": np.where(whole, spans[0], rows), "check": np.where(whole, spans[1], first.astype(np.uint64)), "text": text,
-        }
-        yield _rows(batch, block, first, names, ("name", "full", "check"))
+        yield _rows(batch, block, text, first, name=range_names(totals[0], last, first + length),
+                    full=np.where(whole, spans[0], rows), check=np.where(whole, spans[1], (first - begin).astype(np.uint64)))
 
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -122,7 +116,7 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         at = np.flatnonzero(_covered(block, batch.column("starts")[block.rows], size, length))
         text = np.searchsorted(block.offsets, at, "right") - 1
         name, check = (range_names(byte_totals(block, k), at, at + length) for k in range(2))
-        yield _rows(batch, block, at, {"name": name, "check": check, "text": text}, ("name", "check"))
+        yield _rows(batch, block, text, at, name=name, check=check)
 
 
 def _covered(block: Block, lists: pa.Array, size: int, length: int) -> np.ndarray:
@@ -164,8 +158,8 @@ def _changes(table: pa.Table, *columns: str) -> np.ndarray:
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of strings that another place has too."""
     for table in _whole_names(batches):
-        new = _changes(table, "name", "check")
-        shared = table["known"].to_numpy() | ~(new[:-1] & new[1:])
+        new = _changes(table, *(c for c in ("name", "check") if c in table.column_names))
+        shared = (table["copies"].to_numpy() > 0) | ~(new[:-1] & new[1:])
         yield from table.select(["row", "start"]).filter(pa.array(shared)).to_batches()
 
 
@@ -177,7 +171,7 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for table in _whole_names(batches):
         new, new_name = _changes(table, "name", "full", "check"), _changes(table, "name")
-        whole = table["known"].to_numpy() | ~(new[:-1] & new[1:])
+        whole = (table["copies"].to_numpy() > 0) | ~(new[:-1] & new[1:])
         owner = np.cumsum(new_name[:-1]) - 1
         several = np.add.reduceat(new[:-1].astype(int), np.flatnonzero(new_name[:-1]))[owner] > 1
         table = table.select(["row", "start"]).append_column("whole", pa.array(whole)).append_column("listed", pa.array(several & new[:-1]))
@@ -185,8 +179,9 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_name(rows: DataFrame) -> DataFrame:
+    """Bring rows of equal names together; those that need not meet others are dealt out by their place."""
     keys = [c for c in ("name", "full", "check") if c in rows.columns]
-    return rows.repartition("deal").drop("deal").sortWithinPartitions(*keys)
+    return rows.repartition(F.when(F.col("copies") < 2, F.col("name")).otherwise(F.xxhash64("row", "start"))).sortWithinPartitions(*keys)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -231,13 +226,13 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LE
         copied = cut_lineage(known.join(copied, "digest").select(ROW, (F.col(ROW) != F.col("first")).alias("later")), spark, "copies")
         texts = docs.where(size >= length).join(copied.where("later").select(ROW), ROW, "left_anti").select(ROW, "text")
 
-        samples = _by_name(texts.mapInArrow(lambda b: _samples(b, length), _PLACE)).mapInArrow(_repeated, "row bigint, start int")
+        samples = _by_name(texts.mapInArrow(lambda b: _samples(b, length), _SAMPLE)).mapInArrow(_repeated, "row bigint, start int")
         near = _with_lists(texts, cut_lineage(samples, spark, "samples"), "starts", "inner")
         near = cut_lineage(near, spark, "near-repeats")
         ranges = _by_name(near.mapInArrow(lambda b: _ranges(b, length), _RANGE))
         ranges = cut_lineage(ranges.mapInArrow(_settled, "row bigint, start int, whole boolean, listed boolean"), spark, "ranges")
         near = near.drop("starts")
-        strings = _with_lists(near, ranges.where("listed"), "starts", "inner").mapInArrow(lambda b: _strings(b, length), _PLACE)
+        strings = _with_lists(near, ranges.where("listed"), "starts", "inner").mapInArrow(lambda b: _strings(b, length), _STRING)
         strings = cut_lineage(_by_name(strings).mapInArrow(_repeated, "row bigint, start int"), spark, "strings")
         found = _with_lists(_with_lists(near, strings, "starts", "left"), ranges.where("whole"), "ranges", "left")
         found = found.where("starts is not null or ranges is not null").join(copied.select(ROW), ROW, "left_anti")
