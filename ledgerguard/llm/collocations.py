@@ -7,7 +7,7 @@ Distinct chunks form a dictionary with their frequencies, and phrases are counte
 there, weighted, each in the chunk that owns its first word.
 
 Only frequent phrases matter, and those have frequent parts.  Frequent words, then
-frequent pairs, are marked in a table of bits whose size is fixed; a phrase with a part
+pairs, then triples are marked in a table of bits whose size is fixed; a phrase with a part
 that is not marked is not counted.  A full table marks too much and never too little.
 """
 
@@ -31,7 +31,9 @@ REPORTED = 2000
 CHUNK_WORDS = 32
 """Words of a chunk, on average."""
 MARKS = 1 << 27
-BLOCK_BYTES = 8 << 20
+SPARE_BITS = np.uint64(24)
+"""Left out of the names that are sent to find frequent phrases; two phrases of one name mark too much, never too little."""
+BLOCK_BYTES = 4 << 20
 
 IN_WORD = ascii_separators((0x09, 0x0D), (0x20, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
 ENDS_PIECE = ~ascii_separators((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
@@ -86,10 +88,10 @@ class _Phrases:
         return mix(names ^ self.key.view(np.uint64))
 
     def marked(self, length: int, marks: list[np.ndarray]) -> np.ndarray:
-        """First words of phrases whose words are marked, and whose pairs are if those are known too."""
+        """First words of phrases whose shorter parts are all marked, as far as those are known."""
         good = self.left >= length
         for size, table in enumerate(marks, 1):
-            slots = self.names(size) % np.uint64(MARKS)
+            slots = (self.names(size) >> SPARE_BITS) % np.uint64(MARKS)
             known = (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
             for k in range(length - size + 1):
                 good[: len(good) - k] &= known[k:]
@@ -108,7 +110,7 @@ def _count_names(batches: Iterator[pa.RecordBatch], length: int, marks: list[np.
     for batch in batches:
         for block in blocks(batch.column("text"), BLOCK_BYTES):
             names, _, counts = _Phrases(batch, block).counted(length, marks)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], names=["name", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array((names >> SPARE_BITS).view(np.int64)), pa.array(counts)], names=["name", "n"])
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +171,7 @@ def mine_collocations(
         texts = docs.select(F.coalesce(part, F.lit("und")).alias("part"), "text")
         chunks = cut_lineage(chunk_dictionary(texts), spark, "chunks")
         marks: list[np.ndarray] = []
-        for length in (1, 2):
+        for length in (1, 2, 3):
             marks.append(_mark_frequent(chunks, length, marks, least))
         counts = chunks.mapInArrow(lambda b: _count_phrases(b, marks), "part string, phrase string, n bigint")
         counts = counts.groupBy("part", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
