@@ -36,10 +36,10 @@ def fixed_score(id_col="transaction_id", amount="amount", tx_type="transaction_t
     return (F.lit(1) + F.pmod(F.col(id_col), F.lit(7)) + b).cast("double") / F.lit(100000.0)
 
 
-def score_groups(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """One row per distinct score with its positive and negative row counts."""
+def score_groups(df: DataFrame, score: str = "score", label: str = "label", group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct score (of each group) with its positive and negative row counts."""
     y = F.col(label).cast("boolean")
-    return df.groupBy(F.col(score).alias("score")).agg(
+    return df.groupBy(*group_cols, F.col(score).alias("score")).agg(
         F.count(F.when(y, 1)).alias("pos"), F.count(F.when(~y, 1)).alias("neg")
     )
 

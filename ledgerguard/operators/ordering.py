@@ -28,11 +28,11 @@ def _ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return cut_lineage(cut, df.sparkSession, "ranges")
 
 
-def _sums_before(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """One row per range: each sum over all earlier ranges."""
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy("_range").agg(*[c.alias(name) for name, c in sums.items()])
-    return totals.select("_range", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums])
+def _sums_before(ranged: DataFrame, sums: dict[str, Column], groups: Sequence[str] = ()) -> DataFrame:
+    """One row per range (and group in it): each sum over all earlier ranges."""
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *groups).agg(*[c.alias(name) for name, c in sums.items()])
+    return totals.select("_range", *groups, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums])
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], out: str = "position") -> DataFrame:
@@ -47,17 +47,21 @@ def positions(df: DataFrame, order_cols: Sequence[str], out: str = "position") -
     return numbered.select(*df.columns, (F.col("_rank") + F.col("_before")).cast("long").alias(out))
 
 
-def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = True) -> DataFrame:
-    """Running sums of ``sum_cols`` in ``order_col`` order, each row included.
+def running_totals(
+    df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = True, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Running sums of ``sum_cols`` in ``order_col`` order, each row included, per group.
 
-    ``order_col`` must be unique (pre-aggregate ties first).  Returns the input
-    columns plus ``cum_<c>`` for each summed column.
+    ``order_col`` must be unique in its group (pre-aggregate ties first) and the
+    group columns not null.  Returns the input columns plus ``cum_<c>`` for each
+    summed column.  A group may span many ranges.
     """
+    groups = list(group_cols)
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = _ranges(df, [key])
-    upto = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = _ranges(df, [*groups, key])
+    upto = Window.partitionBy("_range", *groups).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = ranged.select("*", *[F.sum(c).over(upto).alias(f"_in_{c}") for c in sum_cols])
-    joined = inside.join(_sums_before(ranged, {f"_before_{c}": F.sum(c) for c in sum_cols}), "_range")
+    joined = inside.join(_sums_before(ranged, {f"_before_{c}": F.sum(c) for c in sum_cols}, groups), ["_range", *groups])
     return joined.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_before_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 

@@ -58,7 +58,7 @@ def read_event_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepare(spark)
     base = run_dir(spark, "event_stream")
-    stream = decode_stream(E.read_feed(spark, tables_dir, stream=True, max_files=1))
+    stream = decode_stream(E.read_feed(spark, tables_dir, stream=True))
     q = (
         stream.writeStream.format("parquet")
         .option("path", f"{base}/events")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerguard import defaults as D
 from ledgerguard.operators import labels as L
 from ledgerguard.operators import monitoring as M
+from ledgerguard.operators.cutoffs import cutoff_policies
 from ledgerguard.plans.transactions import load_transactions
 from ledgerguard.session import artifact_dir, read_table, table_state
 from ledgerguard.sources.artifacts import append_audit_batch, read_audit
@@ -69,6 +70,10 @@ def shadow_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.shadow_review(read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "label_feed"))
 
 
+def cutoff_policies_job(spark: SparkSession, tables_dir: str, false_positive_cost: float = D.FALSE_POSITIVE_COST) -> DataFrame:
+    return cutoff_policies(read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "label_feed"), false_positive_cost)
+
+
 def audit_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the audit log to its lasting date-partitioned table and read the batch back.
 

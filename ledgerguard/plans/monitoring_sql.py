@@ -116,3 +116,27 @@ WITH c AS (
   FROM score_log GROUP BY ALL
 )
 SELECT *, n / sum(n) OVER (PARTITION BY model_version, transaction_type) AS share_of_type FROM c"""
+
+# Each score of a model version is tried as its cutoff; the greatest F1 wins, and of equal ones the greatest score.
+CUTOFF_POLICIES_SQL = f"""WITH {LABELS_AS_OF_CTE},
+j AS (
+  SELECT s.model_version, s.fraud_probability AS p, s.amount, {CUTOFF_EXPR} AS by_cost, coalesce(l.newest.y, false) AS fraud
+  FROM score_log s LEFT JOIN labels l ON s.transaction_id = CAST(l.transaction_id AS VARCHAR)
+  WHERE NOT isnan(s.fraud_probability) AND NOT isnan(s.amount)
+),
+tried AS (
+  SELECT model_version, p, 2 * sum(caught) OVER w / (sum(n) OVER w + sum(caught) OVER (PARTITION BY model_version)) AS f1
+  FROM (SELECT model_version, p, count(*) AS n, count(*) FILTER (WHERE fraud) AS caught FROM j GROUP BY ALL)
+  WINDOW w AS (PARTITION BY model_version ORDER BY p DESC)
+),
+best AS (SELECT model_version, max({{'f1': f1, 'p': p}}).p AS p FROM tried GROUP BY 1),
+judged AS (
+  SELECT model_version, 'cost' AS policy, NULL AS cutoff, coalesce(p >= by_cost, false) AS blocked, fraud, amount FROM j
+  UNION ALL SELECT model_version, 'half', 0.5, p >= 0.5, fraud, amount FROM j
+  UNION ALL SELECT model_version, 'best_f1', best.p, j.p >= best.p, fraud, amount FROM j JOIN best USING (model_version)
+)
+SELECT model_version, policy, CAST(any_value(cutoff) AS DOUBLE) AS cutoff, count(*) FILTER (WHERE blocked) AS blocked,
+       count(*) FILTER (WHERE blocked AND fraud) AS caught,
+       coalesce(sum(amount) FILTER (WHERE fraud AND NOT blocked), 0.0) AS missed_fraud_amount,
+       coalesce(sum(amount) FILTER (WHERE fraud AND NOT blocked), 0.0) + 10.0 * count(*) FILTER (WHERE blocked AND NOT fraud) AS total_cost
+FROM judged GROUP BY ALL"""

@@ -20,12 +20,15 @@ from ledgerguard.operators.monitoring import decision_rates
 from ledgerguard.operators.online_store import online_store
 from ledgerguard.operators.sequence import sequence_columns
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
+from ledgerguard.plans.features import add_flags, build_feature_table
 from ledgerguard.plans.transactions import load_transactions
 from ledgerguard.session import cut_lineage, prepare, read_table, run_dir, stream_path, table_path, table_state
 from ledgerguard.sources import events as E
 from ledgerguard.sources.artifacts import append_audit_batch
 from ledgerguard.streaming.bounded import LATENESS_MINUTES, bounded_roles, pair_counts
+from ledgerguard.streaming.dashboard import run_dashboard, sliding_windows
 from ledgerguard.streaming.online import online_roles, pair_roles
+from ledgerguard.streaming.parity import SLICE_EVENTS, feature_differences, ledger_feed, replay
 
 _ONLINE: dict[tuple[str, str, str], str] = {}
 
@@ -165,9 +168,42 @@ def parity_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parity_audit(online_table(spark, tables_dir), valid)
 
 
-def stream_monitoring(log_stream: DataFrame, window_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
+def ledger_parity(transactions: DataFrame, slice_events: int = SLICE_EVENTS) -> DataFrame:
+    """The transactions whose features differ between the online scorer and the batch feature table.
+
+    The whole ledger is published as an event feed and read back as a stream.
+    """
+    spark = transactions.sparkSession
+    feed, roles = replay(ledger_feed(transactions), run_dir(spark, "ledger_parity"), slice_events)
+    number = F.col("transaction_id").cast("long")
+    online = add_flags(pair_roles(spark.read.parquet(roles))).withColumn("transaction_id", number)
+    messages = E.with_decoded(spark.read.schema(E.FEED_SCHEMA).parquet(feed)).withColumn("transaction_id", number)
+    return feature_differences(build_feature_table(transactions), online, messages.where("NOT is_valid"))
+
+
+def ledger_parity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return ledger_parity(load_transactions(spark, tables_dir))
+
+
+def log_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """The audit log read as a stream from its earliest file."""
+    prepare(spark)
+    reader = spark.readStream.schema(spark.read.parquet(table_path(tables_dir, "score_log")).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_path(tables_dir, "score_log"))
+
+
+def live_dashboard_job(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Scorings, score distribution and latency quantiles over five-minute windows that start on every minute."""
+    minutes = run_dashboard(log_stream(spark, tables_dir, max_files), run_dir(spark, "live_dashboard"))
+    return sliding_windows(spark.read.parquet(minutes))
+
+
+def stream_monitoring(log: DataFrame, window_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
     """Sliding decision counts and rates per second of a (streaming) audit log."""
-    return decision_rates(log_stream, window_minutes, slide_minutes)
+    return decision_rates(log, window_minutes, slide_minutes)
 
 
 def stream_monitoring_job(spark: SparkSession, tables_dir: str, lateness_minutes: int | None = None) -> DataFrame:
@@ -179,12 +215,7 @@ def stream_monitoring_job(spark: SparkSession, tables_dir: str, lateness_minutes
     small result table.  With ``lateness_minutes`` the query uses a watermark
     and appends finished windows only, dropping rows later than the bound.
     """
-    prepare(spark)
-    log = (
-        spark.readStream.schema(spark.read.parquet(table_path(tables_dir, "score_log")).schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(stream_path(tables_dir, "score_log"))
-    )
+    log = log_stream(spark, tables_dir)
     base = run_dir(spark, "stream_monitoring")
     if lateness_minutes is not None:
         rates = stream_monitoring(log.withWatermark("scored_at", f"{int(lateness_minutes)} minutes"))

@@ -6,6 +6,8 @@ self join restricted to earlier arrivals, independent of the state code.
 """
 
 from ledgerguard.plans.events_sql import DECODED_CTE
+from ledgerguard.plans.transactions_sql import FEATURE_TABLE_SQL
+from ledgerguard.streaming.parity import COMPARED
 
 VALID_CTE = f"""{DECODED_CTE},
 valid AS (
@@ -125,3 +127,30 @@ SELECT f.transaction_id, offset_id, ts AS event_time, amount, coalesce(amount >=
        transaction_type IS NOT DISTINCT FROM 'CASH_OUT' AS is_cash_out, coalesce(k.is_fraud, false) AS is_fraud, k.is_fraud IS NOT NULL AS confirmed
 FROM first f LEFT JOIN known k ON CAST(k.transaction_id AS VARCHAR) = f.transaction_id
 WHERE ts <= (SELECT max(ts) FROM valid) - INTERVAL 14 DAY"""
+
+# Quantiles are those of the sorted values, which the job's sketches give exactly in windows of up to some 2,000 rows.
+LIVE_DASHBOARD_SQL = """
+WITH w AS (
+  SELECT date_trunc('minute', timezone('UTC', scored_at)) - to_minutes(k) AS window_start, fraud_probability AS p,
+         CASE WHEN NOT isnan(latency_ms) THEN latency_ms END AS latency
+  FROM score_log, range(0, 5) r(k)
+)
+SELECT window_start, count(*) AS scorings,
+       list_transform(range(0, 11), lambda i: len(list_filter(list(p), lambda x: x <= i / 10))) || [count(*)] AS score_counts,
+       quantile_disc(latency, 0.5) AS latency_p50, quantile_disc(latency, 0.95) AS latency_p95,
+       quantile_disc(latency, 0.99) AS latency_p99
+FROM w GROUP BY window_start"""
+
+# Events arrive in time order, so the online features are the batch features of the ledger without its rejected lines.
+# Lines with a missing value are rejected.  (One test of the joined text: DuckDB misjudges NaN after "amount IS NOT NULL".)
+_ACCEPTED = "nameOrig || nameDest || type || CAST(amount AS VARCHAR) IS NOT NULL"
+LEDGER_PARITY_SQL = f"""WITH batch AS ({FEATURE_TABLE_SQL}),
+online AS ({FEATURE_TABLE_SQL.replace("FROM payments", f"FROM payments WHERE {_ACCEPTED}")}),
+compared AS (
+  SELECT b.transaction_id, o.transaction_id IS NULL AS rejected,
+         list_filter([{", ".join(
+             f"CASE WHEN b.{c} IS DISTINCT FROM o.{c} AND coalesce(abs(b.{c}::DOUBLE - o.{c}::DOUBLE) > 1e-9 * abs(b.{c}::DOUBLE), true) THEN '{c}' END"
+             for c in sorted(COMPARED))}], lambda x: x IS NOT NULL) AS names
+  FROM batch b LEFT JOIN online o USING (transaction_id)
+)
+SELECT transaction_id, rejected, CASE WHEN rejected THEN [] ELSE names END AS differing FROM compared WHERE rejected OR len(names) > 0"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerguard import defaults as D
 from ledgerguard.functions import rules
 from ledgerguard.operators.ordering import exact_quantiles, positions
+from ledgerguard.operators.quality import failed_checks, quality_report
 from ledgerguard.operators.sequence import sequence_columns, sequence_features
 from ledgerguard.operators.split import split_cut, split_summary, time_ordered, with_split, write_time_ordered
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity, trailing_amounts
@@ -189,3 +190,9 @@ def calibration_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "amount_p99",
         "repeat_sender_share",
     )
+
+
+def ledger_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set the faulty ledger lines apart in a quarantine table, each once, and count them per check."""
+    payments = read_table(spark, tables_dir, "payments")
+    return quality_report(cut_lineage(failed_checks(payments), spark, "ledger_quarantine"), payments.count())

@@ -178,3 +178,23 @@ GROUP BY t.transaction_type"""
 CSV_SCAN_SQL = """
 SELECT row_number() OVER (ORDER BY row_id) - 1 AS line_no, step, type, amount, nameOrig, nameDest, isFraud
 FROM payments"""
+
+# Ledger lines that fail each check; a repeated line equals an earlier one in all columns but its number.
+LEDGER_QUALITY_SQL = """WITH lines AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud
+    ORDER BY row_id) AS copy
+  FROM payments
+),
+failed AS (
+  SELECT 'missing_amount' AS "check", row_id, isFraud FROM lines WHERE amount IS NULL OR isnan(amount)
+  UNION ALL SELECT 'negative_amount', row_id, isFraud FROM lines WHERE amount < 0
+  UNION ALL SELECT 'missing_recipient', row_id, isFraud FROM lines WHERE nameDest IS NULL
+  UNION ALL SELECT 'unknown_type', row_id, isFraud FROM lines
+            WHERE type IS NULL OR type NOT IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
+  UNION ALL SELECT 'repeated_line', row_id, isFraud FROM lines WHERE copy > 1
+)
+SELECT c."check", count(row_id) AS rows, count(row_id) / nullif((SELECT count(*) FROM payments), 0) AS share,
+       count(*) FILTER (WHERE isFraud = 1) AS frauds, min(row_id) AS first_row_id
+FROM (VALUES ('missing_amount'), ('negative_amount'), ('missing_recipient'), ('unknown_type'), ('repeated_line')) c("check")
+LEFT JOIN failed USING ("check") GROUP BY 1"""

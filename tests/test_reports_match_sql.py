@@ -12,12 +12,13 @@ REPORTS = {
         "csv_scan", "canonical_transactions", "transaction_ids", "high_amount_flag", "type_flags", "step_vector",
         "rules_score", "block_threshold", "sender_velocity", "recipient_velocity", "sequence_features",
         "feature_table", "trailing_aggregates", "feature_profile", "time_split", "split_summary",
-        "time_ordered_export", "build_dataset", "calibration_profile",
+        "time_ordered_export", "build_dataset", "calibration_profile", "ledger_quality",
     ],
     "evaluation": ["pr_curve", "precision_at_recall", "roc_auc", "average_precision", "evaluation_report"],
     "monitoring": [
         "cost_decision", "top_contributions", "decision_counts", "decision_mix", "score_histogram", "latency_percentiles",
         "labels_as_of", "label_snapshot_join", "rolling_precision_recall", "expected_cost", "shadow_review", "audit_log",
+        "cutoff_policies",
     ],
     "drift": [
         "drift_baseline", "drift_baselines", "psi", "psi_status", "drift_report", "drift_alerts",
@@ -26,7 +27,7 @@ REPORTS = {
     ],
     "events": ["read_event_stream", "validate_events"],
     "streams": ["stream_flags", "stream_velocity", "stream_sequence", "parity_audit", "stream_monitoring",
-                "stream_velocity_bounded", "online_store", "training_snapshots"],
+                "stream_velocity_bounded", "online_store", "training_snapshots", "live_dashboard", "ledger_parity"],
     "training": ["evaluation_gate"],
 }
 
