@@ -34,6 +34,8 @@ MARKS = 1 << 27
 SPARE_BITS = np.uint64(24)
 """Left out of the names that are sent to find frequent phrases; two phrases of one name mark too much, never too little."""
 BLOCK_BYTES = 4 << 20
+HELD_ROWS = 1 << 20
+"""Phrase counts that a task adds up before it sends them."""
 
 IN_WORD = ascii_separators((0x09, 0x0D), (0x20, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
 ENDS_PIECE = ~ascii_separators((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
@@ -113,7 +115,7 @@ def _count_names(batches: Iterator[pa.RecordBatch], length: int, marks: list[np.
             yield pa.RecordBatch.from_arrays([pa.array((names >> SPARE_BITS).view(np.int64)), pa.array(counts)], names=["name", "n"])
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _phrase_counts(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text"), BLOCK_BYTES):
             phrases, data = _Phrases(batch, block), block.data.tobytes()
@@ -126,6 +128,27 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -
                     names=["part", "phrase", "n"])
 
 
+def _count_phrases(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of a whole task, added up in a table of some ``HELD_ROWS`` rows that is sent whenever adding up no longer halves it."""
+    held, rows = [], 0
+    for counts in _phrase_counts(batches, marks):
+        held.append(counts)
+        rows += len(counts)
+        if rows >= HELD_ROWS:
+            held = _added_up(held)
+            rows = sum(map(len, held))
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    total = pa.Table.from_batches(counts).group_by(["part", "phrase"]).aggregate([("n", "sum")])
+    return total.select(["part", "phrase", "n_sum"]).rename_columns(["part", "phrase", "n"]).to_batches(max_chunksize=1 << 16)
+
+
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """Distinct chunks of each part of the corpus: text, own (words that only this chunk counts) and n (how often it occurs)."""
     chunks = docs.mapInArrow(_parse, "part string, text string, own int")
