@@ -28,6 +28,8 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(rf"[{re.escape(ALPHABET)}]{{{LEAST_LENGTH},}}")
+_MIXED = re.compile(r"[0-9].*[A-Za-z]")
+"""Holds for strings with a letter after a digit, which words with a number at their end do not have."""
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -98,9 +100,11 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, random = [], []
         for text in batch.column("text").to_pylist():
             end = 0
-            for start, _, stop in [*pattern_spans(text), (len(text), 0, len(text))]:
-                words = re.findall(r"[A-Za-z_]{4,}", text[end:start])
-                secret = re.findall(r"[A-Za-z0-9+/_=-]{12,}", text[start:stop])
+            for start, kind, stop in [*pattern_spans(text), (len(text), None, len(text))]:
+                # The keyword of an assignment is an ordinary word; only the value may be random.
+                value = _ASSIGN.match(text, start).start(2) if kind == 0 else start
+                words = re.findall(r"[A-Za-z_]{4,}", text[end:value])
+                secret = [t for t in re.findall(r"[A-Za-z0-9+/_=-]{12,}", text[max(value, end):stop]) if _MIXED.search(t)]
                 tokens += words + secret
                 random += [False] * len(words) + [True] * len(secret)
                 end = max(end, stop)
@@ -108,10 +112,16 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def labelled_strings(docs: DataFrame, max_samples: int = MAX_SAMPLES) -> DataFrame:
-    """Strings of up to ``max_samples`` documents, half of them with secrets: those in pattern matches count as random."""
+    """Strings of up to ``max_samples`` documents, half of them with secrets: random ones and ordinary ones.
+
+    Values in pattern matches count as random, unless they are plainly words.  Only
+    the ids of the sample are gathered; its texts are read where they lie.
+    """
     likely = F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    parts = [docs.where(F.col("text").isNotNull() & c).orderBy(F.xxhash64("doc_id")).select("text").limit(max_samples // 2) for c in (likely, ~likely)]
-    return parts[0].unionByName(parts[1]).mapInArrow(_samples, "token string, is_random boolean")
+    known = docs.where("text is not null and doc_id is not null").select("doc_id", likely.alias("likely"))
+    ids = [known.where(c).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_samples // 2) for c in ("likely", "not likely")]
+    sample = docs.where("text is not null").join(F.broadcast(ids[0].unionByName(ids[1])), "doc_id", "left_semi")
+    return sample.select("text").mapInArrow(_samples, "token string, is_random boolean")
 
 
 def _listed(spans):

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerguard.llm.language_id import MAX_SAMPLES, draw_samples, language_job, learn_languages, predict_languages
-from ledgerguard.llm.secret_scan import find_secrets, learn_ratios, secrets_job
+from ledgerguard.llm.secret_scan import find_secrets, labelled_strings, learn_ratios, secrets_job
 
 
 def folder(scale):
@@ -53,3 +53,12 @@ def test_secrets(spark, documents):
         [], [], [("assign", 2, 18)], [], [("access", 0, 20)], [], [("hex", 2, 26)], [], [("random", 3, 27)], [],
         [("assign", 0, 38), ("hex", 8, 38)]]
     assert secrets_job(spark, folder("odd")).count() == 1000
+
+
+def test_keywords_and_words_are_not_samples_of_random_strings(spark, documents):
+    # All credentials here are made up for the test.
+    texts = ["the password=letmeinplease2024 is old", "set api_key = 'kD83jf02Kd9x1Lq' here", "AKIA" + "Q1Z9" * 4, None, "", "plain words"]
+    rows = labelled_strings(documents(texts)).collect()
+    assert {r.token for r in rows if r.is_random} == {"kD83jf02Kd9x1Lq", "AKIA" + "Q1Z9" * 4}
+    assert {r.token for r in rows if not r.is_random} == {"password", "api_key", "here", "plain", "words"}
+    assert labelled_strings(documents(["one", "two words", "three more words"]), 2).count() == 1
