@@ -65,6 +65,26 @@ def running_totals(
     return joined.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_before_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
+def previous_values(df: DataFrame, order: Sequence[str | Column], value: Column, length: int, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the up to ``length`` rows just before each row in ascending ``order``, oldest first.
+
+    The order should identify a row and ``value`` must not be null.  Each range
+    takes over the last values of the ranges before it, so no run of rows,
+    however long, has to lie in one task.
+    """
+    last = lambda values: F.slice(values, F.greatest(F.size(values) - length + 1, F.lit(1)), length)
+    ranged = _ranges(df, order)
+    from_end = F.row_number().over(Window.partitionBy("_range").orderBy(*[(F.col(c) if isinstance(c, str) else c).desc() for c in order]))
+    ends = ranged.select("_range", value.alias("_value"), from_end.alias("_from_end")).where(F.col("_from_end") <= length)
+    ends = ends.groupBy("_range").agg(F.array_sort(F.collect_list(F.struct((-F.col("_from_end")).alias("at"), "_value"))).alias("_end"))
+    # One row per range; the last ``length`` ranges hold at least as many rows.
+    before = Window.orderBy("_range").rowsBetween(-length, -1)
+    carried = ends.select("_range", last(F.flatten(F.collect_list("_end").over(before)))["_value"].alias("_carried"))
+    inside = F.collect_list(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(-length, -1))
+    joined = ranged.withColumn("_inside", inside).join(carried, "_range")
+    return joined.select(*df.columns, last(F.concat("_carried", "_inside")).alias(out))
+
+
 def kth_smallest_timestamp(df: DataFrame, ts_col: str, k: int):
     """The timestamp at 0-based index ``k`` of the ascending order, found exactly.
 

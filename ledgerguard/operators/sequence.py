@@ -4,25 +4,20 @@ Each row gets the step vectors of the up to ``length`` rows just before it in
 its sender's (timestamp, transaction_id) order, oldest first; missing slots are
 zero vectors.  There is no age limit, so a predecessor can be far back.
 
-Plan, designed for senders that hold a large share of all rows:
-
-* Rows are partitioned by (sender, time bucket), so a hot sender is spread
-  over its buckets.  Inside a bucket, ``lag`` gives the predecessors that lie
-  in the same bucket.
-* For the first rows of a bucket, the predecessors lie in earlier buckets.
-  Each bucket's last ``length`` rows form a small tail; the tails of the
-  ``length`` previous non-empty buckets (which always hold enough rows) are
-  merged into a carry list per bucket by a window over the small tail table.
-* Slots are read from the lags where they exist and from the carry otherwise.
+All rows are put in (sender, timestamp, transaction_id) order and cut into even
+ranges, each of which takes over the last rows of the ranges before it.  A
+predecessor counts if it has the same sender.  A sender with a large share of
+all rows, even of one instant, is thus spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerguard import defaults as D
 from ledgerguard.functions.rules import entity_key, event_micros, step_vector
+from ledgerguard.operators.ordering import previous_values
 
 
 def sequence_columns(length: int = D.SEQUENCE_LENGTH) -> list[str]:
@@ -32,7 +27,6 @@ def sequence_columns(length: int = D.SEQUENCE_LENGTH) -> list[str]:
 def sequence_features(
     df: DataFrame,
     length: int = D.SEQUENCE_LENGTH,
-    bucket_micros: int = D.MICROS_PER_HOUR,
     key: str = "account_id",
     ts: str = "timestamp",
     order_id: str = "transaction_id",
@@ -41,49 +35,15 @@ def sequence_features(
 ) -> DataFrame:
     """Add the ``seq{i}_{field}`` columns (20 for the default length of 5)."""
     vec = vector if vector is not None else step_vector("amount", "transaction_type", threshold)
-    zero = F.array(*[F.lit(0.0) for _ in D.STEP_FIELDS])
-    base = (
-        df.withColumn("_k", entity_key(key))
-        .withColumn("_t", event_micros(ts))
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(int(bucket_micros))))
-        .withColumn("_vec", vec)
-    )
-    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", order_id)
-    whole_bucket = Window.partitionBy("_k", "_b")
-    ranked = base.withColumn("_pos", F.row_number().over(in_bucket) - 1).withColumn(
-        "_cnt", F.count(F.lit(1)).over(whole_bucket)
-    )
-    for k in range(1, length + 1):
-        ranked = ranked.withColumn(f"_lag{k}", F.lag("_vec", k).over(in_bucket))
-
-    item = F.struct(F.col("_t").alias("t"), F.col(order_id).alias("id"), F.col("_vec").alias("v"))
-    tails = (
-        ranked.filter(F.col("_pos") >= F.col("_cnt") - length)
-        .groupBy("_k", "_b")
-        .agg(F.collect_list(item).alias("_tail"))
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(-length, -1)
-    carry = tails.select(
-        "_k",
-        "_b",
-        F.array_sort(F.flatten(F.collect_list("_tail").over(earlier))).alias("_prev"),
-    ).select(
-        "_k",
-        "_b",
-        F.transform(
-            F.slice("_prev", F.greatest(F.size("_prev") - length + 1, F.lit(1)), length), lambda x: x["v"]
-        ).alias("_carry"),
-    )
-    joined = ranked.join(carry, ["_k", "_b"], "left")
-    out = joined
-    for k in range(1, length + 1):
-        from_carry = F.get(F.col("_carry"), F.size("_carry") - (F.lit(k) - F.col("_pos")))
-        slot = F.when(F.col("_pos") >= k, F.col(f"_lag{k}")).otherwise(from_carry)
-        out = out.withColumn(f"_slot{k}", F.coalesce(slot, zero))
-    for i in range(length):
-        k = length - i
-        for j, f in enumerate(D.STEP_FIELDS):
-            out = out.withColumn(f"seq{i}_{f}", F.col(f"_slot{k}")[j])
-    helpers = ["_k", "_t", "_b", "_vec", "_pos", "_cnt", "_carry"]
-    helpers += [f"_lag{k}" for k in range(1, length + 1)] + [f"_slot{k}" for k in range(1, length + 1)]
-    return out.drop(*helpers)
+    sender = entity_key(key)
+    step = F.struct(sender.alias("sender"), vec.alias("vector"))
+    steps = previous_values(df, [sender, event_micros(ts), F.col(order_id)], step, length, "_steps")
+    own = F.filter("_steps", lambda s: s["sender"] == sender)
+    slots = steps.withColumn("_steps", F.transform(own, lambda s: s["vector"]))
+
+    def value(slot: int, field: int) -> Column:
+        earlier = F.get("_steps", F.size("_steps") - (length - slot))
+        return F.when(earlier.isNull(), 0.0).otherwise(earlier[field])
+
+    values = [value(i, j).alias(f"seq{i}_{f}") for i in range(length) for j, f in enumerate(D.STEP_FIELDS)]
+    return slots.select(*df.columns, *values)

@@ -1,10 +1,12 @@
 """Ranks, running sums and trailing sums over many ranges, with ties, nulls and extreme amounts."""
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
 
 from ledgerguard.operators.ordering import positions, running_totals
+from ledgerguard.operators.sequence import sequence_features
 from ledgerguard.operators.velocity import trailing_amounts
 
 
@@ -38,3 +40,22 @@ def test_extreme_amounts_count_only_in_windows_that_hold_them(spark):
     out = trailing_amounts(spark.createDataFrame(rows, "transaction_id int, account_id string, timestamp timestamp, amount double"))
     got = {r.transaction_id: r.sender_amount_sum_7d for r in out.collect()}
     assert got == {0: 0.0, 24: 1e300, 24 * 7: float("inf"), 24 * 8: float("inf"), 24 * 8 + 1: 3.0 + 1e-12}
+
+
+def test_a_senders_previous_steps_cross_ranges(many_ranges):
+    """One sender holds most rows, all of one instant; another and a null sender have few."""
+    start = datetime(2024, 1, 1)
+    rows = [(i, "hot", float(i), "TRANSFER", start) for i in range(60)]
+    rows += [(100 + i, sender, float(i), "PAYMENT", start + timedelta(hours=i)) for sender in ("a", None) for i in range(3)]
+    df = many_ranges.createDataFrame(
+        [(i + 10 * (s is None), s, *rest) for i, s, *rest in rows],
+        "transaction_id long, account_id string, amount double, transaction_type string, timestamp timestamp")
+    got = {r.transaction_id: r for r in sequence_features(df).collect()}
+    assert len(got) == len(rows)
+    for first, n, transfer in ((0, 60, 1.0), (100, 3, 0.0), (110, 3, 0.0)):
+        for i in range(n):
+            for slot in range(5):
+                before = i - 5 + slot
+                row = got[first + i]
+                assert row[f"seq{slot}_log_amount"] == pytest.approx(math.log1p(before) if before >= 0 else 0.0)
+                assert row[f"seq{slot}_is_transfer"] == (transfer if before >= 0 else 0.0)
