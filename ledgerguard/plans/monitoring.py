@@ -70,6 +70,11 @@ def shadow_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.shadow_review(read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "label_feed"))
 
 
+def label_maturity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's frauds are known after each number of days."""
+    return L.label_maturity(load_transactions(spark, tables_dir), read_table(spark, tables_dir, "label_feed"))
+
+
 def cutoff_policies_job(spark: SparkSession, tables_dir: str, false_positive_cost: float = D.FALSE_POSITIVE_COST) -> DataFrame:
     return cutoff_policies(read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "label_feed"), false_positive_cost)
 

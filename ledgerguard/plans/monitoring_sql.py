@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audit-log and label reports."""
 
+from ledgerguard.plans.transactions_sql import TRANSACTIONS_CTE
+
 CUTOFF_EXPR = "CASE WHEN amount IS NULL OR 10.0 + amount = 0 THEN NULL ELSE 10.0 / (10.0 + amount) END"
 
 COST_DECISION_SQL = f"""WITH s AS (SELECT *, {CUTOFF_EXPR} AS cutoff FROM score_log),
@@ -140,3 +142,24 @@ SELECT model_version, policy, CAST(any_value(cutoff) AS DOUBLE) AS cutoff, count
        coalesce(sum(amount) FILTER (WHERE fraud AND NOT blocked), 0.0) AS missed_fraud_amount,
        coalesce(sum(amount) FILTER (WHERE fraud AND NOT blocked), 0.0) + 10.0 * count(*) FILTER (WHERE blocked AND NOT fraud) AS total_cost
 FROM judged GROUP BY ALL"""
+
+LABEL_MATURITY_SQL = f"""WITH {TRANSACTIONS_CTE},
+t AS (SELECT transaction_id, amount, CAST(timestamp AS DATE) AS day FROM transactions),
+l AS (SELECT *, CAST(label_available_at AT TIME ZONE 'UTC' AS DATE) AS known FROM label_feed),
+ages AS (
+  SELECT day, CAST(unnest(range(date_diff('day', day, (SELECT max(known) FROM l)) + 1)) AS INTEGER) AS age_days
+  FROM (SELECT DISTINCT day FROM t)
+),
+labelled AS (
+  SELECT a.day, a.age_days, t.transaction_id, any_value(t.amount) AS amount, max({{'t': l.label_available_at, 'y': l.is_fraud}}).y AS fraud
+  FROM ages a JOIN t ON t.day = a.day JOIN l ON l.transaction_id = t.transaction_id AND l.known <= a.day + a.age_days
+  WHERE l.is_fraud IS NOT NULL GROUP BY ALL
+),
+counts AS (
+  SELECT a.day, a.age_days, count(l.transaction_id) AS labelled, count(*) FILTER (WHERE fraud) AS frauds,
+         coalesce(sum(amount) FILTER (WHERE fraud AND NOT isnan(amount)), 0.0) AS fraud_amount
+  FROM ages a LEFT JOIN labelled l USING (day, age_days) GROUP BY ALL
+)
+SELECT *, frauds / nullif(last_value(frauds) OVER (PARTITION BY day ORDER BY age_days
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS share_of_final
+FROM counts"""

@@ -8,6 +8,7 @@ committed micro-batch, with its state, so nothing is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from ledgerguard.operators.labels import attach_labels, labels_as_of
 from ledgerguard.operators.monitoring import decision_rates
 from ledgerguard.operators.online_store import online_store
 from ledgerguard.operators.sequence import sequence_columns
+from ledgerguard.operators.trace import trace_decisions
 from ledgerguard.operators.velocity import recipient_velocity, sender_velocity
 from ledgerguard.plans.features import add_flags, build_feature_table
 from ledgerguard.plans.transactions import load_transactions
@@ -30,6 +32,8 @@ from ledgerguard.streaming.dashboard import run_dashboard, sliding_windows
 from ledgerguard.streaming.online import online_roles, pair_roles
 from ledgerguard.streaming.parity import SLICE_EVENTS, feature_differences, ledger_feed, replay
 
+CANDIDATE_COLUMNS = ("shadow_version", "shadow_fraud_probability", "sequence_fraud_probability")
+
 _ONLINE: dict[tuple[str, str, str], str] = {}
 
 
@@ -133,6 +137,12 @@ def training_snapshots_job(spark: SparkSession, tables_dir: str, as_of=None) ->
     return training_snapshots(online_table(spark, tables_dir), read_table(spark, tables_dir, "label_feed"), as_of)
 
 
+def decision_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged decision with the message, feature values and model behind it, and what does not add up."""
+    log, runs = read_table(spark, tables_dir, "score_log"), read_table(spark, tables_dir, "model_runs")
+    return trace_decisions(log, online_table(spark, tables_dir), runs)
+
+
 def stream_sequence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return online_table(spark, tables_dir).select("offset_id", *sequence_columns())
 
@@ -236,19 +246,21 @@ def stream_monitoring_job(spark: SparkSession, tables_dir: str, lateness_minutes
     return spark.read.parquet(result)
 
 
-def score_online_batch(batch: DataFrame, scorer, false_positive_cost: float = D.FALSE_POSITIVE_COST) -> DataFrame:
+def score_online_batch(
+    batch: DataFrame, scorer, false_positive_cost: float = D.FALSE_POSITIVE_COST, also_keep: Sequence[str] = ()
+) -> DataFrame:
     """Score one micro-batch of online features: score, cutoff, decision and explanations."""
     from ledgerguard.plans.training import score_features
 
     keep = ("offset_id", "transaction_id", "amount", "timestamp", "ingest_time", "transaction_type",
-            "sender_txn_count_recent", "recipient_txn_count_recent", "is_high_amount", "is_transfer", "is_cash_out")
+            "sender_txn_count_recent", "recipient_txn_count_recent", "is_high_amount", "is_transfer", "is_cash_out", *also_keep)
     flagged = batch.withColumn("is_high_amount", rules.high_amount("amount")).withColumn(
         "is_transfer", rules.is_transfer("transaction_type")
     ).withColumn("is_cash_out", rules.is_cash_out("transaction_type"))
     return score_features(flagged, scorer, false_positive_cost=false_positive_cost, keep=keep)
 
 
-def run_stream_scoring(feed: DataFrame, scorer, base: str) -> str:
+def run_stream_scoring(feed: DataFrame, scorer, base: str, candidates: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Run the online scorer over a feed stream until it has caught up; returns the audit-log folder.
 
     One query quarantines invalid messages with their reason.  The other
@@ -265,8 +277,11 @@ def run_stream_scoring(feed: DataFrame, scorer, base: str) -> str:
     audit = f"{base}/audit_log"
 
     def score_and_log(batch: DataFrame, batch_id: int) -> None:
-        scored = score_online_batch(pair_roles(batch), scorer)
+        scored = score_online_batch(pair_roles(batch), scorer, also_keep=sequence_columns() if candidates else ())
+        if candidates:
+            scored = candidates(scored)
         records = scored.select(
+            *(CANDIDATE_COLUMNS if candidates else ()),
             "offset_id", "transaction_id", "model_version", "fraud_probability", "decision", "threshold_used",
             "top_contributing_features",
             ((F.unix_micros(F.current_timestamp()) - F.unix_micros("ingest_time")) / F.lit(1000.0)).alias("latency_ms"),

@@ -51,6 +51,24 @@ online AS (
 STREAM_VELOCITY_SQL = f"""WITH {VALID_CTE},{_ONLINE_COUNTS}
 SELECT offset_id, transaction_id, sender_txn_count_recent, recipient_txn_count_recent FROM online"""
 
+DECISION_TRACE_SQL = f"""WITH {VALID_CTE},{_ONLINE_COUNTS},
+s AS (SELECT *, row_number() OVER () AS line FROM score_log),
+source AS (
+  SELECT s.line, max({{'t': e.ingest_time, 'o': e.offset_id}}).o AS offset_id
+  FROM s JOIN valid v USING (transaction_id) JOIN payment_events e ON e.offset_id = v.offset_id AND e.ingest_time <= s.scored_at
+  GROUP BY s.line
+),
+j AS (
+  SELECT s.*, source.offset_id, o.sender_txn_count_recent, o.recipient_txn_count_recent,
+         CASE WHEN isnan(v.amount) THEN 0 ELSE abs(v.amount) END AS sent, CASE WHEN isnan(s.amount) THEN 0 ELSE s.amount END AS kept
+  FROM s LEFT JOIN source USING (line) LEFT JOIN valid v ON v.offset_id = source.offset_id LEFT JOIN online o ON o.offset_id = source.offset_id
+)
+SELECT transaction_id, timezone('UTC', scored_at) AS scored_at, model_version, offset_id, sender_txn_count_recent, recipient_txn_count_recent,
+       list_filter([CASE WHEN abs(sent - kept) > 1e-9 * kept THEN 'amount' END, CASE WHEN offset_id IS NULL THEN 'event' END,
+                    CASE WHEN NOT EXISTS (SELECT 1 FROM model_runs m WHERE m.model_version = j.model_version AND m.trained_at <= j.scored_at)
+                         THEN 'model' END], lambda x: x IS NOT NULL) AS faults
+FROM j"""
+
 PARITY_AUDIT_SQL = f"""WITH {VALID_CTE},{_ONLINE_COUNTS},
 batch AS (
   SELECT a.offset_id,

@@ -18,7 +18,7 @@ REPORTS = {
     "monitoring": [
         "cost_decision", "top_contributions", "decision_counts", "decision_mix", "score_histogram", "latency_percentiles",
         "labels_as_of", "label_snapshot_join", "rolling_precision_recall", "expected_cost", "shadow_review", "audit_log",
-        "cutoff_policies",
+        "cutoff_policies", "label_maturity",
     ],
     "drift": [
         "drift_baseline", "drift_baselines", "psi", "psi_status", "drift_report", "drift_alerts",
@@ -27,7 +27,7 @@ REPORTS = {
     ],
     "events": ["read_event_stream", "validate_events"],
     "streams": ["stream_flags", "stream_velocity", "stream_sequence", "parity_audit", "stream_monitoring",
-                "stream_velocity_bounded", "online_store", "training_snapshots", "live_dashboard", "ledger_parity"],
+                "stream_velocity_bounded", "online_store", "training_snapshots", "live_dashboard", "ledger_parity", "decision_trace"],
     "training": ["evaluation_gate"],
 }
 
