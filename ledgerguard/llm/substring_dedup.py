@@ -1,15 +1,14 @@
 """Passages that repeat within or across documents, removed after their first occurrence.
 
-Recompression names the words of every text level by level: first runs of two
-equal words become one symbol, then pairs of neighbouring symbols do, chosen by
-a bit that each symbol's name gives.  Names follow from content alone, so equal
-passages get the same symbols everywhere except near their ends, and no name
-table has to be shared.
-
-The starts of high-level symbols, each named with the words that follow, are
-thinned out so that every window of ``WINDOW`` words still holds one.  Spark
-counts them; only around shared ones can a window repeat.  Those windows alone
-are then named whole and matched exactly, and each goes unless it is the first.
+One level of recompression picks positions that depend on content alone: runs of two
+equal words become one symbol, then pairs of neighbouring symbols do, chosen by a bit of
+each symbol's name.  Equal passages get the same symbols everywhere except near their ends.
+
+Each start of a symbol is named by a hash of the eight words from there, and of the starts
+in any stretch only the one with the least name is kept, so that every window of ``WINDOW``
+words still holds one.  Spark counts these names; only around shared ones can a window
+repeat.  Those windows alone are then named by a hash of all their words and matched, and
+each goes unless it is the first.
 """
 
 from __future__ import annotations
