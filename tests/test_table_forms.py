@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerguard.plans import events, streams, training
-from ledgerguard.sources.events import with_decoded
+from ledgerguard.sources.events import FEED_SCHEMA, decode_columns, valid_events, with_decoded
 
 
 def rows(df):
@@ -53,3 +53,10 @@ def test_split_does_not_move_with_the_time_zone(tiny):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     found = {zone: subprocess.run([sys.executable, "-c", code, tiny], env=os.environ | {"TZ": zone, "PYTHONPATH": root}, capture_output=True, text=True).stdout.split("ROWS")[-1] for zone in ("UTC", "America/New_York")}
     assert found["UTC"].strip() and found["UTC"] == found["America/New_York"]
+
+
+def test_messages_are_parsed_once(spark):
+    """The plan that keeps valid events holds one parse for each target type."""
+    feed = spark.createDataFrame([(1, 0, None, None, "{}")], FEED_SCHEMA)
+    plan = valid_events(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == len(decode_columns(F.col("payload")))
