@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from compare import data_dir
 from ledgerguard.sources.events import FEED_SCHEMA
-from ledgerguard.streaming.online import arrival_counts, online_features, online_roles, pair_roles, previous_steps
+from ledgerguard.streaming.online import (
+    STATE_BUCKETS, arrival_counts, arrival_counts_by_owner, online_features, online_roles, pair_roles, previous_steps)
 from ledgerguard.plans.streams import run_to_sink
 from ledgerguard.sources import events as E
 
@@ -41,6 +43,47 @@ def test_arrival_counts_match_brute_force(history, new, window):
     assert list(t2) == sorted(set(history) | set(new))
 
 
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30)), max_size=30),
+    st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30)), min_size=1, max_size=200),
+    st.integers(1, 20),
+)
+def test_entities_counted_together_equal_each_alone(history, new, window):
+    distinct = Counter(history)
+    known = tuple(np.array(c, dtype=np.int64) for c in ([o for o, _ in distinct], [t for _, t in distinct], list(distinct.values())))
+    owner, time = np.array(new, dtype=np.int64).T
+    got, (owners, times, counts) = arrival_counts_by_owner(known, owner, time, time - window)
+    steps = np.arange(1.0, len(new) + 1).reshape(-1, 1)
+    windows, last = previous_steps(np.zeros((0, 1)), steps, 3, (np.zeros(0, dtype=np.int64), owner))
+    kept = []
+    for o in range(5):
+        mine = owner == o
+        assert got[mine].tolist() == brute_counts([t for p, t in history if p == o], time[mine].tolist(), window)
+        alone, end = previous_steps(np.zeros((0, 1)), steps[mine], 3)
+        assert windows[mine].tolist() == alone.tolist()
+        kept += end.tolist()
+    assert last.tolist() == kept
+    assert list(zip(owners.tolist(), times.tolist(), counts.tolist())) == sorted((*k, n) for k, n in Counter(history + new).items())
+
+
+def test_state_rows_do_not_grow_with_the_accounts(spark, tmp_path):
+    """10,000 made-up accounts that pay each other once."""
+    accounts = 10_000
+    spark.range(accounts).selectExpr(
+        "id AS offset_id", "timestamp_seconds(1704067200 + id) AS ingest_time", "string(id) AS transaction_id", "'C' || id AS account_id",
+        "'M' || id AS recipient_id", "1D AS amount", "timestamp_seconds(1704067200 + id) AS timestamp", "'PAYMENT' AS transaction_type",
+    ).write.parquet(f"{tmp_path}/events")
+    for roles in (online_roles,):
+        stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/events").schema).parquet(f"{tmp_path}/events")
+        base = f"{tmp_path}/{roles.__name__}"
+        query = roles(stream).writeStream.format("parquet").option("path", f"{base}/data").option("checkpointLocation", f"{base}/checkpoint")
+        query = query.trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 2 * STATE_BUCKETS < accounts
+        assert spark.read.parquet(f"{base}/data").count() == 2 * accounts
+
+
 def test_out_of_order_arrivals_are_never_revised():
     # One key, 60-minute window, events arriving at minutes 30, 10, 40 in separate calls.
     minute = 60_000_000
