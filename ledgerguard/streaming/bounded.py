@@ -5,8 +5,8 @@ recipient inside their windows.  Here history is forgotten once it is older than
 window plus an allowed lateness, seen from the time a message arrives.  Events that are
 late beyond that are counted all the same and flagged, as some of their history may be gone.
 
-Each entity prunes its state when it has new events, and a timer removes the state of
-entities that have none.  The timer follows the arrival times of the feed, so a replay
+Entities share buckets of state, as in ``streaming.online``.  A bucket forgets old history of
+all its entities when one has new events, and a timer removes the state of buckets without any.  The timer follows the arrival times of the feed, so a replay
 forgets as the live run did.
 """
 
@@ -24,31 +24,37 @@ from pyspark.sql import functions as F
 from ledgerguard import defaults as D
 from ledgerguard.session import prepare
 from ledgerguard.streaming import online
-from ledgerguard.streaming.online import arrival_counts
+from ledgerguard.streaming.online import arrival_counts_by_owner, bucket_of
 
 LATENESS_MINUTES = 24 * 60
 
-_STATE = "times array<bigint>, counts array<bigint>"
+_STATE = "entities array<string>, instants array<bigint>, times array<bigint>, counts array<bigint>"
 _COUNTED = "offset_id bigint, role int, transaction_id string, is_late boolean, txn_count_recent bigint"
 
 
 def _count_arrivals(windows: dict[int, int], lateness: int):
-    """The update of one entity's state: count its new events, forget what can no longer matter, set the timer."""
+    """The update of one bucket of entities: count their new events, forget what can no longer matter, set the timer."""
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(batches, ignore_index=True).sort_values(["ingest_us", "offset_id"], kind="stable")
-        times, counts = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        names, instants, times, counts = state.get if state.exists else ([], [], [], [])
         window = windows[int(rows["role"].iat[0])]
         time, ingest = (rows[c].to_numpy(np.int64) for c in ("ts_us", "ingest_us"))
-        found, times, counts = arrival_counts(times, counts, time, window, ingest - lateness - window)
-        kept = times >= ingest[-1] - lateness - window
-        times, counts = times[kept], counts[kept]
+        owner, everyone = pd.factorize(np.concatenate([np.array(names, dtype=object), rows["entity"].to_numpy(dtype=object)]))
+        past = (np.repeat(np.arange(len(names)), np.array(instants, np.int64)), np.array(times, np.int64), np.array(counts, np.int64))
+        since = np.maximum(time - window, ingest - lateness - window)
+        found, (whose, times, counts) = arrival_counts_by_owner(past, owner[len(names):], time, since)
+        # Messages still to come arrived at most the lateness before the newest one.
+        arrived = max(state.getCurrentWatermarkMs() * 1000, int(ingest[-1]) - lateness)
+        kept = times >= arrived - lateness - window
+        whose, times, counts = whose[kept], times[kept], counts[kept]
         if len(times):
-            state.update((times.tolist(), counts.tolist()))
-            ends = int(times[-1] + lateness + window) // 1000 + 1
+            remaining, instants = np.unique(whose, return_counts=True)
+            state.update((everyone[remaining].tolist(), instants.tolist(), times.tolist(), counts.tolist()))
+            ends = int(times.max() + lateness + window) // 1000 + 1
             state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
@@ -80,7 +86,8 @@ def bounded_roles(
     ).select("ingest_time", "offset_id", "transaction_id", "ingest_us", "ts_us", "e.entity", "e.role")
     minute = D.MICROS_PER_MINUTE
     update = _count_arrivals({0: sender_window_minutes * minute, 1: recipient_window_minutes * minute}, lateness_minutes * minute)
-    return roles.groupBy("entity").applyInPandasWithState(update, _COUNTED, _STATE, "append", "EventTimeTimeout")
+    buckets = roles.withColumn("bucket", bucket_of("entity")).groupBy("role", "bucket")
+    return buckets.applyInPandasWithState(update, _COUNTED, _STATE, "append", "EventTimeTimeout")
 
 
 def pair_counts(roles: DataFrame) -> DataFrame:

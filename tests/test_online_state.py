@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from compare import data_dir
 from ledgerguard.sources.events import FEED_SCHEMA
+from ledgerguard.streaming.bounded import bounded_roles
 from ledgerguard.streaming.online import (
     STATE_BUCKETS, arrival_counts, arrival_counts_by_owner, online_features, online_roles, pair_roles, previous_steps)
 from ledgerguard.plans.streams import run_to_sink
@@ -74,7 +75,7 @@ def test_state_rows_do_not_grow_with_the_accounts(spark, tmp_path):
         "id AS offset_id", "timestamp_seconds(1704067200 + id) AS ingest_time", "string(id) AS transaction_id", "'C' || id AS account_id",
         "'M' || id AS recipient_id", "1D AS amount", "timestamp_seconds(1704067200 + id) AS timestamp", "'PAYMENT' AS transaction_type",
     ).write.parquet(f"{tmp_path}/events")
-    for roles in (online_roles,):
+    for roles in (online_roles, bounded_roles):
         stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/events").schema).parquet(f"{tmp_path}/events")
         base = f"{tmp_path}/{roles.__name__}"
         query = roles(stream).writeStream.format("parquet").option("path", f"{base}/data").option("checkpointLocation", f"{base}/checkpoint")
