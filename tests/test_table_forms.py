@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerguard.plans import events, streams, training
-from ledgerguard.sources.events import FEED_SCHEMA, decode_columns, valid_events, with_decoded
+from ledgerguard.sources.events import FEED_SCHEMA, decode_columns, encode_events, is_plain, valid_events, with_decoded
 
 
 def rows(df):
@@ -60,3 +60,18 @@ def test_messages_are_parsed_once(spark):
     feed = spark.createDataFrame([(1, 0, None, None, "{}")], FEED_SCHEMA)
     plan = valid_events(feed)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == len(decode_columns(F.col("payload")))
+
+
+def test_plain_messages_decode_like_any_other(spark):
+    """Messages as the ledger publishes them need one parse only, and mean the same as in any other spelling."""
+    # Made-up transactions.
+    sent = spark.createDataFrame(
+        [(1, "C1", "M1", 0.1, "PAYMENT"), (2, "é", "", 12345678.9, "NaN"), (3, "5", "true", -0.0, "[]"), (4, " ", "{}", 1e-7, "CASH_OUT")],
+        "transaction_id long, account_id string, recipient_id string, amount double, transaction_type string",
+    ).withColumn("timestamp", F.timestamp_seconds(F.lit(1704067200) + F.col("transaction_id")))
+    plain = encode_events(sent)
+    assert plain.where(is_plain(F.col("payload"))).count() == 4
+    other = plain.withColumn("payload", F.concat(F.lit(" "), "payload"))
+    assert other.where(is_plain(F.col("payload"))).count() == 0
+    assert rows(with_decoded(plain).drop("payload")) == rows(with_decoded(other).drop("payload"))
+    assert with_decoded(plain).where("is_valid").count() == 4
