@@ -1,11 +1,13 @@
 """Ranks, running sums and trailing sums over many ranges, with ties, nulls and extreme amounts."""
 
 import math
+import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
-from ledgerguard.operators.ordering import positions, running_totals
+from ledgerguard.operators.ordering import exact_quantiles, positions, running_totals, values_near_ranks
 from ledgerguard.operators.sequence import sequence_features
 from ledgerguard.operators.velocity import trailing_amounts
 
@@ -59,3 +61,25 @@ def test_a_senders_previous_steps_cross_ranges(many_ranges):
                 row = got[first + i]
                 assert row[f"seq{slot}_log_amount"] == pytest.approx(math.log1p(before) if before >= 0 else 0.0)
                 assert row[f"seq{slot}_is_transfer"] == (transfer if before >= 0 else 0.0)
+
+
+def test_quantiles_are_exact_with_ties_null_groups_and_few_rows(spark):
+    made = random.Random(0)
+    values = {"ties": [float(made.choice([0, 0, 0, 1, 7])) for _ in range(999)], "one": [3.0], None: [made.gauss(0, 9) for _ in range(2500)]}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("ties", None), ("one", float("nan"))]
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    df = spark.createDataFrame(rows, "kind string, value double")
+    got = {r.kind: r for r in exact_quantiles(df, "value", probs, names, ["kind"]).collect()}
+    assert {g: r.n for g, r in got.items()} == {g: len(vs) for g, vs in values.items()}
+    for g, vs in values.items():
+        assert list(got[g][2:]) == pytest.approx(list(np.quantile(vs, probs)))
+    nothing = exact_quantiles(df.limit(0), "value", probs, names).collect()
+    assert [tuple(r) for r in nothing] == [(0, *[None] * len(probs))]
+
+
+def test_quantiles_rank_only_the_values_near_them(spark):
+    values = spark.range(100_000).selectExpr("true AS _g", "double(hash(id)) AS _v")
+    groups, near = values_near_ranks(values, [0.25, 0.5])
+    assert groups.first().n == 100_000
+    assert 0 < near.count() < 1000
