@@ -9,7 +9,7 @@ import pytest
 
 from ledgerguard.operators.ordering import exact_quantiles, positions, running_totals, values_near_ranks
 from ledgerguard.operators.sequence import sequence_features
-from ledgerguard.operators.velocity import trailing_amounts
+from ledgerguard.operators.velocity import recipient_velocity, sender_velocity, trailing_amounts
 
 
 @pytest.fixture
@@ -83,3 +83,21 @@ def test_quantiles_rank_only_the_values_near_them(spark):
     groups, near = values_near_ranks(values, [0.25, 0.5])
     assert groups.first().n == 100_000
     assert 0 < near.count() < 1000
+
+
+def test_velocity_crosses_ranges(many_ranges):
+    """One recipient holds most rows, many of them at one instant; a null recipient and a row without a time are there too."""
+    start = datetime(2024, 1, 1)
+    rows = [(i, "hot", start + timedelta(hours=i // 30)) for i in range(900)]
+    rows += [(1000 + i, None, start + timedelta(hours=12 * i)) for i in range(5)] + [(2000, "hot", None)]
+    df = many_ranges.createDataFrame(rows, "transaction_id long, recipient_id string, timestamp timestamp")
+    got = {r.transaction_id: r.recipient_txn_count_recent for r in recipient_velocity(df).collect()}
+    expected = {i: 30 * min(i // 30, 24) for i in range(900)}
+    assert got == expected | {1000: 0, 1001: 1, 1002: 2, 1003: 2, 1004: 2, 2000: 0}
+
+
+def test_velocity_shuffles_rows_twice(spark):
+    """Once into sorted ranges and once by range; the other shuffle holds one row per range."""
+    df = spark.range(100).selectExpr("id AS transaction_id", "string(id % 7) AS account_id", "timestamp_seconds(id) AS timestamp")
+    plan = sender_velocity(df)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1 and "Generate" not in plan
