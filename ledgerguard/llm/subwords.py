@@ -30,6 +30,8 @@ LONGEST_STRETCH = 128
 SHARPNESS = 2.0
 """Power on piece weights: higher keeps closer to the likeliest segmentation, 0 draws all alike."""
 BYTE_WEIGHT = 1e-9
+BLOCK_BYTES = 1 << 19
+"""Text encoded at once.  A pass takes some hundred times the memory of its text, in each task that runs."""
 
 _STEP, _BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
@@ -223,7 +225,7 @@ def decode_ids(ids: np.ndarray, first: np.ndarray, pieces: Pieces) -> tuple[np.n
 
 def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             ids = batch.column("doc_id")[block.rows].cast(pa.int64())
             keys = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) * _BASE + np.uint64(seed))
             tokens, first = encode_block(block, keys, pieces)

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerguard.llm.subwords import decode_ids, decode_texts, default_model, encode_block, encode_texts, load_pieces
+from ledgerguard.llm.subwords import _encode, decode_ids, decode_texts, default_model, encode_block, encode_texts, load_pieces
 from ledgerguard.llm.words import blocks, mix
 
 
@@ -53,3 +54,14 @@ def test_segmentations_follow_their_weights(pieces):
         p = w / total
         assert abs(drawn.count(path) / n - p) < 5 * (p * (1 - p) / n) ** 0.5 + 1e-3
     assert decode_ids(ids, first, pieces)[0].tobytes() == (word * n).encode()
+
+
+def test_memory_does_not_grow_with_a_batch(pieces):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(2000)) for _ in range(160)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    assert sum(b.num_rows for b in _encode(iter([batch]), pieces, 0)) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
